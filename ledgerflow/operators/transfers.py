@@ -95,3 +95,41 @@ def cash_transfer_written_counts(trades: DataFrame, target: DataFrame, start: st
     updates = cash_transfer_updates(trades, start, end).select("biz_date", "account")
     hit = target.select("biz_date", "account").join(updates, ["biz_date", "account"], "left_semi")
     return hit.groupBy("biz_date").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def rerun_cash_transfers(trades: DataFrame, path: str, start: str, end: str) -> list[str]:
+    """Recompute the transfer measures of the days ``[start, end]`` in the table at ``path``.
+
+    The table's own rows of those days are the target; the recomputed days
+    are staged under the checkpoint folder (the table is also being read) and
+    then replace those days only.  Returns the days that were emptied.
+    """
+    from ledgerflow.session import scratch_dir
+    from ledgerflow.sinks.tables import replace_days
+    from ledgerflow.sources.tables import TARGET_SCHEMAS
+
+    spark = trades.sparkSession
+    schema = TARGET_SCHEMAS["cash_balances"]
+    current = spark.read.parquet(path).select(*schema.fieldNames()).filter(
+        F.col("biz_date").between(lit_date(start), lit_date(end))
+    )
+    redone = load_cash_transfers(current, trades, start, end)
+    staged = scratch_dir(spark, "cash_balances_rerun")
+    redone.write.mode("overwrite").parquet(staged)
+    return replace_days(spark.read.parquet(staged).select(*schema.fieldNames()), path, start, end)
+
+
+def cash_transfer_run_audit(target: DataFrame, trades: DataFrame, start: str, end: str, log_path: str,
+                            job: str = "load_cash_transfers") -> DataFrame:
+    """Run the load's audit: one row per calendar day with the balance rows it set, appended to the run log."""
+    from ledgerflow.sinks.tables import run_audit, run_logged
+    from ledgerflow.sources.calendar import date_spine
+
+    spark = trades.sparkSession
+
+    def body():
+        days = date_spine(spark, start, end)
+        return run_audit(days, cash_transfer_written_counts(trades, target, start, end), job)
+
+    run_logged(spark, job, log_path, body, day=start)
+    return spark.read.parquet(log_path)

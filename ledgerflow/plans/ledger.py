@@ -107,13 +107,16 @@ def range_indexes(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_C
 
 
 def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG,
-                opening: DataFrame | None = None, on_quote_conflict: str = "quarantine") -> DataFrame:
+                opening: DataFrame | None = None, on_quote_conflict: str = "quarantine",
+                event_codes: tuple[str, ...] | None = None, with_overlay: bool = True) -> DataFrame:
     days = F.broadcast(day_table(t.trading_calendar, cfg.calendar_code))
     idx = F.broadcast(index_to_date(days))
     by_date = idx.select(F.col("biz_date").alias("_day"), F.col("day_index").cast("int").alias("d"))
     lo, hi = range_indexes(t, start, end, cfg)
 
     feed = ledger_event_feed(t, start, end, cfg, on_quote_conflict)
+    if event_codes is not None:
+        feed = feed.filter(F.col("event_code").isin(*event_codes))
     events = feed.join(by_date, feed["booking_date"] == by_date["_day"], "inner").select(
         F.col("ledger_account").alias("account"), "exchange", F.col("canonical_security").alias("security"),
         "sec_type", "d", F.lit(fold.EVENT).alias("kind"), F.col("event_code").alias("code"),
@@ -131,7 +134,7 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
         F.lit(fold.BASKET).alias("kind"), F.col("cash_diff_basket").alias("basket"),
     )
 
-    parts = [events, basket]
+    parts = [events] if event_codes is not None else [events, basket]
     if opening is not None:
         snap = opening.join(by_date, opening["biz_date"] == by_date["_day"], "inner").select(
             "account", "exchange", "security", "sec_type", "d", F.lit(fold.SNAPSHOT).alias("kind"),
@@ -158,10 +161,13 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
         F.col("biz_date").alias("_day"), "exchange", "security", F.col("fair_price_raw").alias("fp"),
         F.lit(True).alias("has_fp"),
     )
+    opens = opens.join(cq, ["_day", "exchange", "security", "sec_type"], "left")
+    if with_overlay:
+        opens = opens.join(fp, ["_day", "exchange", "security"], "left")
+    else:
+        opens = opens.withColumn("fp", F.lit(None)).withColumn("has_fp", F.lit(False))
     opens = (
-        opens.join(cq, ["_day", "exchange", "security", "sec_type"], "left")
-        .join(fp, ["_day", "exchange", "security"], "left")
-        .select(*fold.KEY, "d", F.lit(fold.OPEN).alias("kind"), "p", "has_quote", "fp", "has_fp")
+        opens.select(*fold.KEY, "d", F.lit(fold.OPEN).alias("kind"), "p", "has_quote", "fp", "has_fp")
     )
     parts.append(opens)
 
@@ -175,15 +181,18 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
 
 
 def daily_ledger(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG,
-                 opening: DataFrame | None = None, on_quote_conflict: str = "quarantine") -> DataFrame:
+                 opening: DataFrame | None = None, on_quote_conflict: str = "quarantine",
+                 event_codes: tuple[str, ...] | None = None, with_overlay: bool = True) -> DataFrame:
     """Daily ledger rows per account, exchange, security and type for trading days in ``[start, end]``.
 
     ``opening`` holds the ledger rows of the trading day before ``start``
     (all of them, zero quantities included) when resuming a ledger.
+    ``event_codes`` restricts the fold to some event codes (and leaves out
+    basket cash); ``with_overlay=False`` keeps the close-based marks.
     """
     days = F.broadcast(day_table(t.trading_calendar, cfg.calendar_code))
     idx = F.broadcast(index_to_date(days)).select(F.col("day_index").cast("int").alias("d"), "biz_date")
-    steps = build_steps(t, start, end, cfg, opening, on_quote_conflict)
+    steps = build_steps(t, start, end, cfg, opening, on_quote_conflict, event_codes, with_overlay)
     rows = fold.fold_positions(steps, cfg).join(idx, "d", "inner")
     return rows.select(
         "biz_date", "account", "exchange", "security", "sec_type",
@@ -202,3 +211,36 @@ def calendar_span(t: Tables, cfg: LedgerConfig = DEFAULT_CONFIG) -> tuple[str, s
         .first()
     )
     return r[0].isoformat(), r[1].isoformat()
+
+
+def previous_trading_day(t: Tables, day: str, cfg: LedgerConfig = DEFAULT_CONFIG):
+    """The last trading day strictly before ``day`` (one aggregate row), or None."""
+    return (
+        t.trading_calendar.filter(
+            (F.col("cal_code") == cfg.calendar_code) & F.col("is_trading") & (F.col("cal_date") < F.to_date(F.lit(day)))
+        )
+        .agg(F.max("cal_date"))
+        .first()[0]
+    )
+
+
+def rerun_days(t: Tables, path: str, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG) -> list[str]:
+    """Recompute the ledger table at ``path`` from ``start`` to ``end`` and replace those days.
+
+    The rerun is seeded from the table's own rows of the trading day before
+    ``start``, so every later day is recomputed consistently.  Days of the
+    range that end up without rows are cleared; other days are untouched.
+    The recomputed days are staged under the checkpoint folder first, because
+    the table being replaced is also read.
+    """
+    from ledgerflow.session import scratch_dir
+    from ledgerflow.sinks.tables import replace_days
+
+    spark = t.spark
+    table = spark.read.parquet(path).select(*LEDGER_COLUMNS)
+    before = previous_trading_day(t, start, cfg)
+    opening = table.filter(F.col("biz_date") == F.lit(before)) if before is not None else None
+    fresh = daily_ledger(t, start, end, cfg, opening=opening)
+    staged = scratch_dir(spark, "ledger_rerun")
+    fresh.write.mode("overwrite").parquet(staged)
+    return replace_days(spark.read.parquet(staged).select(*LEDGER_COLUMNS), path, start, end)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,7 @@ def build_session(app: str = "ledgerflow", cores: int | str = "*", shuffle_parti
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
@@ -69,7 +71,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A folder for staged tables under the session's shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     if "://" in base and not base.startswith("file:"):
-        return f"{base.rstrip('/')}/{name}"
+        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     local = base[len("file:"):] if base.startswith("file:") else base
     os.makedirs(local, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
