@@ -154,3 +154,25 @@ def event_sign(code: Column | str) -> Column:
     for ev, _, sign in EVENT_RULES:
         expr = F.when(c == ev, F.lit(sign)) if expr is None else expr.when(c == ev, F.lit(sign))
     return expr.otherwise(F.lit(0)).cast("int")
+
+
+def sql_routes(security: str, cfg=None) -> str:
+    """DuckDB CASE giving the sub-account route of a pooled-account security."""
+    from ledgerflow.config import DEFAULT_CONFIG
+
+    cfg = cfg or DEFAULT_CONFIG
+    arms = " ".join(f"WHEN {security} = '{s}' THEN '{a}'" for s, a in cfg.pool_routes)
+    return f"(CASE {arms} END)"
+
+
+def sql_ledger_account(account: str, security: str, cfg=None) -> str:
+    """DuckDB form of the ledger account of a trade-log row (NULL out of scope)."""
+    from ledgerflow.config import DEFAULT_CONFIG
+
+    cfg = cfg or DEFAULT_CONFIG
+    routed = sql_routes(security, cfg)
+    return (
+        f"(CASE WHEN {account} = '{cfg.main_account}' THEN '{cfg.main_account}' "
+        f"WHEN {account} = '{cfg.pooled_account}' AND {routed} IN ({sql_in(cfg.enabled_spot_accounts)}) "
+        f"THEN {routed} END)"
+    )

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerflow.functions import codes
+from ledgerflow.functions.codes import sql_in as _in
+from ledgerflow.functions.codes import sql_ledger_account as _sql_la
+from ledgerflow.functions.codes import sql_routes as _sql_routes
 from ledgerflow.functions.dates import prefix_date
+from ledgerflow.functions.dates import sql_prefix_date as _pd
 from ledgerflow.sources.days import day_table, index_to_date
 
 MONEY_SUM = "decimal(28,2)"
@@ -318,3 +322,182 @@ def events_missing_quote(trades: DataFrame, quotes: DataFrame, calendar: DataFra
         .distinct()
     )
     return ev.join(priced, keys, "left_anti")
+
+
+# Reference SQL (DuckDB, feeds registered as views under their table names).
+
+_C = DEFAULT_CONFIG
+
+# Trading days of the exchange calendar with their 1-based index.
+TRADING_DAYS_CTE = f"""
+cal AS (
+  SELECT cal_date, bool_or(is_trading) AS is_trading FROM trading_calendar
+  WHERE cal_code = '{_C.calendar_code}' GROUP BY cal_date
+), td AS (
+  SELECT cal_date AS d, row_number() OVER (ORDER BY cal_date) AS idx FROM cal WHERE is_trading
+)"""
+
+# Trade-log rows with their booking date.
+BOOKING_CTE = f"""
+{TRADING_DAYS_CTE}, tl AS (
+  SELECT *, {_pd('occur_time')} AS d0, {_pd('settle_time')} AS s0 FROM trade_log
+), tb AS (
+  SELECT tl.*, dd.idx AS d_idx, sd.idx AS s_idx
+  FROM tl LEFT JOIN td dd ON dd.d = tl.d0 LEFT JOIN td sd ON sd.d = tl.s0
+), tk AS (
+  SELECT tb.*, CASE
+    WHEN event_code IN ({_in(codes.CASH_DIFF_CODES)})
+      THEN d_idx + (CASE {' '.join(f"WHEN exchange = '{e}' THEN {n}" for e, n in _C.cash_diff_lag)} END)
+    WHEN event_code IN ({_in(codes.REFUND_CODES)}) AND exchange = '{_C.refund_settle_exchange}' THEN s_idx
+    WHEN event_code IN ({_in(codes.REFUND_CODES)}) AND exchange IS NULL THEN NULL
+    WHEN event_code IN ({_in(codes.SUBST_BOOKING_CODES)})
+      AND ((exchange = '{_C.subst_exchange}') AND (sec_type = '{_C.subst_type}') AND (qty <> 0)) IS NULL THEN NULL
+    ELSE d_idx END AS b_idx
+  FROM tb
+), booked_all AS (
+  SELECT tk.*, bd.d AS booking_date FROM tk LEFT JOIN td bd ON bd.idx = tk.b_idx
+)"""
+
+# In-scope booked rows aggregated per booking day and raw codes.
+FILLS_CTE = f"""
+{BOOKING_CTE}, booked AS (
+  SELECT * FROM booked_all
+  WHERE booking_date IS NOT NULL AND {_sql_la('account', 'security')} IS NOT NULL
+), fills AS (
+  SELECT booking_date, account, event_code, exchange, security, sec_type,
+         CAST(SUM(qty) AS BIGINT) AS qty, CAST(SUM(gross) AS DECIMAL(28,2)) AS gross,
+         CAST(SUM(net) AS DECIMAL(28,2)) AS net,
+         CAST(abs(SUM(abs(net)) - SUM(gross)) AS DECIMAL(28,2)) AS fee, COUNT(*) AS n_rows
+  FROM booked GROUP BY booking_date, account, event_code, exchange, security, sec_type
+)"""
+
+ALIAS_CTE = """
+aliases AS (
+  SELECT security AS alias, MIN(listed_security) AS listed FROM etf_baskets
+  WHERE listed_security IS NOT NULL AND listed_security <> security GROUP BY security
+)"""
+
+# Aggregated fills with ledger account and canonical code.
+KEYED_FILLS_CTE = f"""
+{FILLS_CTE}, {ALIAS_CTE.strip()}, keyed AS (
+  SELECT f.*, {_sql_la('f.account', 'f.security')} AS ledger_account,
+         coalesce(a.listed, f.security) AS canonical_security
+  FROM fills f LEFT JOIN aliases a ON a.alias = f.security
+)"""
+
+QUOTES_CTE = f"""
+qd AS (
+  SELECT {_pd('occur_time')} AS biz_date, exchange, security, sec_type,
+         MIN(close_price) AS close_price, COUNT(DISTINCT close_price) AS n_prices, COUNT(*) AS n_rows
+  FROM quotes GROUP BY ALL
+)"""
+
+ROUTE_ACCOUNTS_SQL = f"""
+SELECT log_id, account, security,
+       CASE WHEN account = '{_C.pooled_account}' THEN {_sql_routes('security')} ELSE account END AS routed_account
+FROM trade_log
+"""
+
+SCOPE_ACCOUNTS_SQL = f"""
+SELECT log_id, account, {_sql_la('account', 'security')} AS ledger_account FROM trade_log
+WHERE {_sql_la('account', 'security')} IS NOT NULL
+"""
+
+UNROUTED_POOL_EVENTS_SQL = f"""
+SELECT log_id, event_code, security FROM trade_log
+WHERE account = '{_C.pooled_account}' AND (security IS NULL OR security NOT IN ({_in(_C.routed_securities)}))
+"""
+
+CANONICAL_SECURITY_SQL = f"""
+WITH {ALIAS_CTE.strip()}
+SELECT t.log_id, t.security, coalesce(a.listed, t.security) AS canonical_security
+FROM trade_log t LEFT JOIN aliases a ON a.alias = t.security WHERE t.security IS NOT NULL
+"""
+
+BOOKING_DATES_SQL = f"""
+WITH {BOOKING_CTE.strip()}
+SELECT log_id, booking_date FROM booked_all
+"""
+
+CLASSIFY_EVENTS_SQL = (
+    "SELECT event_code, CASE "
+    + " ".join(f"WHEN event_code = '{c}' THEN '{a}'" for c, a, _ in codes.EVENT_RULES)
+    + " ELSE 'none' END AS action, CAST(CASE "
+    + " ".join(f"WHEN event_code = '{c}' THEN {s}" for c, _, s in codes.EVENT_RULES)
+    + " ELSE 0 END AS INTEGER) AS sign FROM (SELECT DISTINCT event_code FROM trade_log)"
+)
+
+ENRICH_EVENTS_SQL = """
+SELECT t.log_id, t.event_code, e.description, t.sec_type, s.sec_type_name
+FROM trade_log t JOIN event_types e ON e.event_code = t.event_code JOIN security_types s ON s.sec_type = t.sec_type
+"""
+
+UNKNOWN_CODES_REPORT_SQL = """
+SELECT t.log_id, t.event_code, t.sec_type,
+       CASE WHEN e.event_code IS NULL AND s.sec_type IS NULL THEN 'both'
+            WHEN e.event_code IS NULL THEN 'event_code' ELSE 'sec_type' END AS reason
+FROM trade_log t LEFT JOIN event_types e ON e.event_code = t.event_code
+LEFT JOIN security_types s ON s.sec_type = t.sec_type
+WHERE e.event_code IS NULL OR s.sec_type IS NULL
+"""
+
+AGGREGATE_FILLS_SQL = f"""
+WITH {FILLS_CTE.strip()}
+SELECT * FROM fills
+"""
+
+ATTACH_CLOSE_SQL = f"""
+WITH {FILLS_CTE.strip()}, {QUOTES_CTE.strip()}
+SELECT f.booking_date, f.account, f.event_code, f.exchange, f.security, f.sec_type, q.close_price
+FROM fills f LEFT JOIN qd q ON q.biz_date = f.booking_date AND q.exchange = f.exchange
+  AND q.security = f.security AND q.sec_type = f.sec_type
+"""
+
+VALUE_IN_KIND_SQL = f"""
+WITH {FILLS_CTE.strip()}, {QUOTES_CTE.strip()}
+SELECT f.booking_date, f.account, f.event_code, f.exchange, f.security, f.sec_type,
+       CAST(CASE WHEN f.event_code IN ({_in(codes.IN_KIND_CODES)}) THEN q.close_price * f.qty ELSE f.gross END
+            AS DECIMAL(38,6)) AS amount
+FROM fills f LEFT JOIN qd q ON q.biz_date = f.booking_date AND q.exchange = f.exchange
+  AND q.security = f.security AND q.sec_type = f.sec_type
+"""
+
+SEQUENCE_EVENTS_SQL = f"""
+WITH {KEYED_FILLS_CTE.strip()}
+SELECT booking_date, ledger_account, exchange, canonical_security, sec_type, event_code, security,
+       CAST(row_number() OVER (PARTITION BY booking_date, ledger_account, exchange, canonical_security, sec_type
+                               ORDER BY event_code, security) AS INTEGER) AS seq
+FROM keyed
+"""
+
+DAILY_QUOTES_SQL = f"""
+WITH {QUOTES_CTE.strip()}
+SELECT biz_date, exchange, security, sec_type, close_price FROM qd WHERE n_prices <= 1
+"""
+
+DUPLICATE_QUOTE_KEYS_SQL = f"""
+WITH {QUOTES_CTE.strip()}
+SELECT biz_date, exchange, security, sec_type, n_rows, n_prices FROM qd WHERE n_rows >= 2
+"""
+
+EVENTS_ON_CLOSED_DAYS_SQL = f"""
+WITH {TRADING_DAYS_CTE.strip()}, t AS (
+  SELECT log_id, {_pd('occur_time')} AS biz_date, account, event_code, security FROM trade_log
+)
+SELECT t.* FROM t WHERE t.biz_date IS NOT NULL AND t.biz_date NOT IN (SELECT d FROM td)
+"""
+
+EVENTS_MISSING_QUOTE_SQL = f"""
+WITH {TRADING_DAYS_CTE.strip()}, ev AS (
+  SELECT {_pd('occur_time')} AS biz_date, exchange, security, sec_type FROM trade_log WHERE security IS NOT NULL
+), evd AS (
+  SELECT biz_date, exchange, security, sec_type, COUNT(*) AS n_rows FROM ev
+  WHERE biz_date IN (SELECT d FROM td) GROUP BY ALL
+), priced AS (
+  SELECT DISTINCT {_pd('occur_time')} AS biz_date, exchange, security, sec_type FROM quotes
+  WHERE close_price IS NOT NULL
+)
+SELECT e.* FROM evd e WHERE NOT EXISTS (
+  SELECT 1 FROM priced p WHERE p.biz_date = e.biz_date AND p.exchange = e.exchange
+    AND p.security = e.security AND p.sec_type = e.sec_type)
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import codes
-from ledgerflow.operators.events import POSITION_KEY
+from ledgerflow.functions.codes import sql_in
+from ledgerflow.operators.events import KEYED_FILLS_CTE, POSITION_KEY
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -55,3 +56,46 @@ def custody_fees(keyed: DataFrame) -> DataFrame:
     return keyed.filter(F.col("event_code") == codes.CUSTODY_FEE).groupBy(*POSITION_KEY).agg(
         F.sum(F.abs(_z("net"))).cast(MONEY_SUM).alias("custody_fee")
     )
+
+
+# Reference SQL (DuckDB, feeds registered as views under their table names).
+
+_KEY_SQL = "booking_date, ledger_account, exchange, canonical_security, sec_type"
+
+SHARE_MOVEMENTS_SQL = f"""
+WITH {KEYED_FILLS_CTE.strip()}
+SELECT {_KEY_SQL},
+  CAST(SUM(CASE WHEN event_code IN ({sql_in(codes.SHARE_IN_CODES)}) THEN coalesce(qty, 0)
+                ELSE -coalesce(qty, 0) END) AS BIGINT) AS share_delta,
+  COUNT(*) AS n_events
+FROM keyed WHERE event_code IN ({sql_in(codes.SHARE_IN_CODES + codes.SHARE_OUT_CODES)})
+GROUP BY ALL
+"""
+
+ETF_CASH_LEGS_SQL = f"""
+WITH {KEYED_FILLS_CTE.strip()}
+SELECT {_KEY_SQL},
+  CAST(SUM(CASE WHEN event_code IN ({sql_in(codes.CASH_SUBST_IN)}) THEN coalesce(gross, 0)
+                WHEN event_code IN ({sql_in(codes.CASH_SUBST_OUT)}) THEN -coalesce(gross, 0) ELSE 0 END)
+       AS DECIMAL(28,2)) AS cash_subst,
+  CAST(SUM(CASE WHEN event_code = '005_002_012' THEN coalesce(gross, 0)
+                WHEN event_code = '005_001_012' THEN -coalesce(gross, 0) ELSE 0 END) AS DECIMAL(28,2)) AS cash_refund,
+  CAST(SUM(CASE WHEN event_code = '005_002_011' THEN coalesce(gross, 0)
+                WHEN event_code = '005_001_011' THEN -coalesce(gross, 0) ELSE 0 END)
+       AS DECIMAL(28,2)) AS cash_diff_settled
+FROM keyed
+WHERE event_code IN ({sql_in(codes.CASH_SUBST_IN + codes.CASH_SUBST_OUT + codes.REFUND_CODES + codes.CASH_DIFF_CODES)})
+GROUP BY ALL
+"""
+
+DIVIDEND_INCOME_SQL = f"""
+WITH {KEYED_FILLS_CTE.strip()}
+SELECT {_KEY_SQL}, CAST(SUM(coalesce(gross, 0)) AS DECIMAL(28,2)) AS dividend
+FROM keyed WHERE event_code = '{codes.DIVIDEND}' GROUP BY ALL
+"""
+
+CUSTODY_FEES_SQL = f"""
+WITH {KEYED_FILLS_CTE.strip()}
+SELECT {_KEY_SQL}, CAST(SUM(abs(coalesce(net, 0))) AS DECIMAL(28,2)) AS custody_fee
+FROM keyed WHERE event_code = '{codes.CUSTODY_FEE}' GROUP BY ALL
+"""

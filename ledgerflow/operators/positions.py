@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerflow.functions import codes
-from ledgerflow.functions.dates import prefix_date
+from ledgerflow.functions.codes import MARKET_PROFILES, sql_case, sql_in
+from ledgerflow.functions.dates import prefix_date, sql_prefix_date
 from ledgerflow.sinks.merge import update_matched, upsert
 
 POSITION_COLUMNS = [
@@ -155,3 +156,98 @@ def load_restricted_balances(target: DataFrame, holdings: DataFrame) -> DataFram
     src = restricted_balances(holdings).filter(F.col("market").isNotNull())
     return update_matched(target, src, ["biz_date", "holder", "security", "market"],
                           ["pledged", "pledge_usable", "sale_restricted"])
+
+
+# Reference SQL (DuckDB, feeds registered as views under their table names).
+
+_SPOT_CLASS = (
+    f"CASE WHEN sec_type IN ({sql_in(codes.STOCK_TYPES)}) THEN 'SPT_S' "
+    f"WHEN sec_type IN ({sql_in(codes.BOND_TYPES)}) THEN 'SPT_BD' "
+    f"WHEN sec_type IN ({sql_in(codes.FUND_TYPES)}) THEN 'SPT_F' ELSE 'ELSE' END"
+)
+_BALANCE_CLASS = (
+    f"CASE WHEN sec_type IN ({sql_in(codes.STOCK_TYPES)}) THEN 'SPT_S' "
+    f"WHEN sec_type IN ({sql_in(codes.BOND_TYPES + codes.BALANCE_EXTRA_BOND_TYPES)}) THEN 'SPT_BD' "
+    f"WHEN sec_type IN ({sql_in(codes.FUND_TYPES)}) THEN 'SPT_F' ELSE 'OTHER' END"
+)
+
+RESTRICTED_BALANCES_SQL = f"""
+SELECT {sql_prefix_date('occur_time')} AS biz_date, holder, security,
+       {sql_case('exchange', MARKET_PROFILES['balances'])} AS market,
+       CAST(SUM(pledged) AS BIGINT) AS pledged, CAST(SUM(pledge_usable) AS BIGINT) AS pledge_usable,
+       CAST(SUM(unsaleable) AS BIGINT) AS unsaleable, CAST(SUM(sale_restricted) AS BIGINT) AS sale_restricted
+FROM holdings GROUP BY ALL
+"""
+
+MARKET_CODES_SQL = f"""
+SELECT 'balances' AS profile, exchange AS code, {sql_case('exchange', MARKET_PROFILES['balances'])} AS market,
+       COUNT(*) AS n_rows FROM holdings GROUP BY exchange
+UNION ALL
+SELECT 'spot', exchange, {sql_case('exchange', MARKET_PROFILES['spot'])}, COUNT(*) FROM holdings GROUP BY exchange
+UNION ALL
+SELECT 'derivatives', exchange, {sql_case('exchange', MARKET_PROFILES['derivatives'])}, COUNT(*)
+FROM derivative_positions GROUP BY exchange
+"""
+
+ASSET_CLASSES_SQL = f"""
+SELECT sec_type, {_SPOT_CLASS} AS spot_class, {_BALANCE_CLASS} AS balance_class
+FROM (SELECT DISTINCT sec_type FROM holdings)
+"""
+
+NORMALIZE_DERIVATIVES_SQL = f"""
+SELECT {sql_prefix_date('occur_time')} AS biz_date, holder, security,
+       {sql_case('exchange', MARKET_PROFILES['derivatives'])} AS market,
+       CASE WHEN product = 'EO' THEN 'OPT_F' ELSE 'FUT' END AS asset_class,
+       CASE WHEN buy_sell = 'B' THEN 'L' WHEN buy_sell = 'S' THEN 'S' END AS side,
+       qty, CAST(coalesce(usable_prior, 0) + coalesce(usable_today, 0) AS BIGINT) AS available,
+       frozen AS unsaleable, security_name
+FROM derivative_positions
+"""
+
+NORMALIZE_SPOT_SQL = f"""
+SELECT {sql_prefix_date('occur_time')} AS biz_date, holder, security,
+       {sql_case('exchange', MARKET_PROFILES['spot'])} AS market, {_SPOT_CLASS} AS asset_class, 'L' AS side,
+       qty, available, unsaleable, security_name
+FROM holdings
+"""
+
+POSITION_FEED_DUPLICATES_SQL = f"""
+SELECT 'holdings' AS feed, {sql_prefix_date('occur_time')} AS biz_date, holder, security, exchange,
+       CAST(NULL AS VARCHAR) AS side, COUNT(*) AS n_rows,
+       COUNT(DISTINCT (occur_time, holder, security, security_name, exchange, sec_type, qty, available, unsaleable,
+                       pledged, pledge_usable, sale_restricted)) = 1 AS identical
+FROM holdings GROUP BY 1, 2, 3, 4, 5, 6 HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'derivative_positions', {sql_prefix_date('occur_time')}, holder, security, exchange, buy_sell, COUNT(*),
+       COUNT(DISTINCT (occur_time, holder, security, security_name, exchange, product, buy_sell, qty, usable_prior,
+                       usable_today, frozen)) = 1
+FROM derivative_positions GROUP BY 1, 2, 3, 4, 5, 6 HAVING COUNT(*) >= 2
+"""
+
+SYNC_POSITIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({NORMALIZE_DERIVATIVES_SQL})),
+s AS (SELECT DISTINCT * FROM ({NORMALIZE_SPOT_SQL})),
+t1 AS (SELECT d.*, true AS t_hit FROM d),
+j AS (
+  SELECT t1.*, s.biz_date AS s_biz_date, s.holder AS s_holder, s.security AS s_security, s.market AS s_market,
+         s.asset_class AS s_asset_class, s.qty AS s_qty, s.available AS s_available,
+         s.unsaleable AS s_unsaleable, s.security_name AS s_security_name, s.biz_date IS NOT NULL OR s.holder IS NOT NULL
+         OR s.security IS NOT NULL AS s_hit_any, s.side AS s_side
+  FROM t1 FULL JOIN s ON t1.biz_date = s.biz_date AND t1.holder = s.holder AND t1.security = s.security
+    AND t1.market = s.market
+)
+SELECT
+  CASE WHEN t_hit THEN biz_date ELSE s_biz_date END AS biz_date,
+  CASE WHEN t_hit THEN holder ELSE s_holder END AS holder,
+  CASE WHEN t_hit THEN security ELSE s_security END AS security,
+  CASE WHEN t_hit THEN market ELSE s_market END AS market,
+  CASE WHEN t_hit THEN asset_class ELSE s_asset_class END AS asset_class,
+  CASE WHEN t_hit AND s_side IS NOT NULL THEN 'L' WHEN t_hit THEN side ELSE 'L' END AS side,
+  'GW' AS seat,
+  CASE WHEN t_hit AND s_side IS NULL THEN qty ELSE s_qty END AS qty,
+  CASE WHEN t_hit AND s_side IS NULL THEN available ELSE s_available END AS available,
+  CASE WHEN t_hit AND s_side IS NULL THEN unsaleable ELSE s_unsaleable END AS unsaleable,
+  CASE WHEN t_hit AND s_side IS NULL THEN security_name ELSE s_security_name END AS security_name,
+  'GW' AS source, TIMESTAMP '2025-03-01 18:00:00' AS loaded_at
+FROM j
+"""

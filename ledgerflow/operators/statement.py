@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, DEFAULT_LABELS, LedgerConfig, StatementLabels
+from ledgerflow.functions.codes import sql_in
 from ledgerflow.functions.dates import lit_date
 
 MONEY_SUM = "decimal(28,2)"
@@ -119,3 +120,77 @@ def financing_pnl(financing: DataFrame, start: str, end: str, cfg: LedgerConfig
         & (year != 0)
     )
     return rows.groupBy("biz_date").agg(F.sum(day).cast(MONEY_SUM).alias("fin_pnl"))
+
+
+# Reference SQL (DuckDB, feeds registered as views under their table names),
+# for the statement account over 2024.
+
+_C, _L = DEFAULT_CONFIG, DEFAULT_LABELS
+_ORDINARY = f"(category IS NOT NULL AND category NOT IN ({sql_in(_C.excluded_categories)}))"
+
+CLASSIFIED_CTE = f"""
+lines AS (
+  SELECT biz_date, account, category, summary, memo, amount, trim(summary) AS s,
+         trim(regexp_replace(memo, '[0-9]', '', 'g')) AS m FROM stmt_cash
+), flagged AS (
+  SELECT biz_date, account, summary, memo, amount,
+    coalesce(s = '{_L.etf_cash}' AND {_ORDINARY}, false) AS is_etf_cash,
+    coalesce(s = '{_L.etf_cash}' AND {_ORDINARY} AND m = '{_L.sub_red_diff_memo}', false) AS is_sub_red_diff,
+    coalesce(s = '{_L.etf_cash}' AND {_ORDINARY} AND m = '{_L.cash_diff_memo}', false) AS is_cash_diff,
+    coalesce(s = '{_L.etf_cash}' AND {_ORDINARY} AND m = '{_L.refund_memo}', false) AS is_refund,
+    coalesce({_ORDINARY} AND s IN ({sql_in(_L.fee_summaries)}), false) AS is_fee,
+    coalesce(s = '{_L.repo_summary}' AND m = '{_L.repo_memo}' AND category = '{_L.repo_category}', false) AS is_repo
+  FROM lines
+)"""
+
+CLASSIFY_STATEMENT_LINES_SQL = f"WITH {CLASSIFIED_CTE.strip()} SELECT * FROM flagged"
+
+STATEMENT_DAILY_CTE = f"""
+{CLASSIFIED_CTE.strip()}, cash AS (
+  SELECT biz_date,
+    CAST(SUM(CASE WHEN is_sub_red_diff THEN amount ELSE 0 END) AS DECIMAL(28,2)) AS sub_red_diff,
+    CAST(SUM(CASE WHEN is_etf_cash THEN amount ELSE 0 END) AS DECIMAL(28,2)) AS etf_cash,
+    CAST(SUM(CASE WHEN is_cash_diff THEN amount ELSE 0 END) AS DECIMAL(28,2)) AS cash_diff,
+    CAST(SUM(CASE WHEN is_refund THEN amount ELSE 0 END) AS DECIMAL(28,2)) AS refund,
+    CAST(SUM(CASE WHEN is_fee THEN abs(amount) ELSE 0 END) AS DECIMAL(28,2)) AS fee,
+    CAST(SUM(CASE WHEN is_repo THEN amount ELSE 0 END) AS DECIMAL(28,2)) AS repo
+  FROM flagged
+  WHERE account = '{_C.statement_account}' AND biz_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+    AND amount IS NOT NULL AND amount <> 0
+  GROUP BY biz_date
+), pos AS (
+  SELECT biz_date, CAST(SUM(qty) AS BIGINT) AS qty, CAST(SUM(cost) AS DECIMAL(28,2)) AS cost,
+         CAST(SUM(market_value) AS DECIMAL(28,2)) AS market_value, CAST(SUM(spread) AS DECIMAL(28,2)) AS spread
+  FROM stmt_positions
+  WHERE account = '{_C.statement_account}' AND biz_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+    AND {_ORDINARY}
+  GROUP BY biz_date
+), sd AS (
+  SELECT coalesce(p.biz_date, c.biz_date) AS biz_date, p.qty, p.cost, p.market_value, p.spread,
+         c.sub_red_diff, c.etf_cash, c.cash_diff, c.refund, c.fee, c.repo
+  FROM pos p FULL JOIN cash c ON p.biz_date = c.biz_date
+)"""
+
+STATEMENT_CASH_PIVOT_SQL = f"WITH {STATEMENT_DAILY_CTE.strip()} SELECT * FROM cash"
+STATEMENT_POSITIONS_SQL = f"WITH {STATEMENT_DAILY_CTE.strip()} SELECT * FROM pos"
+STATEMENT_DAILY_SQL = f"WITH {STATEMENT_DAILY_CTE.strip()} SELECT * FROM sd"
+
+STATEMENT_PNL_SQL = f"""
+WITH {STATEMENT_DAILY_CTE.strip()}, w AS (
+  SELECT biz_date, spread, CAST(cash_diff + refund - fee + sub_red_diff AS DECIMAL(28,2)) AS non_spread, repo, fee,
+         CAST(market_value - lag(market_value, 1, 0) OVER (ORDER BY biz_date) AS DECIMAL(28,2)) AS unrealized_change
+  FROM sd
+)
+SELECT *, CAST(spread + non_spread + repo + unrealized_change AS DECIMAL(28,2)) AS pnl FROM w
+"""
+
+FINANCING_PNL_SQL = f"""
+SELECT biz_date, CAST(SUM(coalesce(day_fv, 0) + coalesce(day_interest, 0) + coalesce(day_trading, 0)
+                          - coalesce(day_fee, 0) - coalesce(day_accrued, 0)) AS DECIMAL(28,2)) AS fin_pnl
+FROM financing
+WHERE account = '{_C.financing_account}' AND asset_class = '{_C.financing_class}'
+  AND biz_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+  AND coalesce(year_fv, 0) + coalesce(year_interest, 0) + coalesce(year_trading, 0) - coalesce(year_fee, 0)
+      - coalesce(year_accrued, 0) <> 0
+GROUP BY biz_date
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import codes
-from ledgerflow.functions.dates import lit_date, prefix_date
+from ledgerflow.functions.codes import sql_in
+from ledgerflow.functions.dates import lit_date, prefix_date, sql_prefix_date
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -133,3 +134,26 @@ def cash_transfer_run_audit(target: DataFrame, trades: DataFrame, start: str, en
 
     run_logged(spark, job, log_path, body, day=start)
     return spark.read.parquet(log_path)
+
+
+# Reference SQL (DuckDB, feeds registered as views under their table names).
+
+DAILY_TRANSFERS_CTE = f"""
+tr AS (
+  SELECT account, {sql_prefix_date('occur_time')} AS biz_date, net FROM trade_log
+  WHERE event_code IN ({sql_in(codes.TRANSFER_CODES)})
+), daily AS (
+  SELECT account, biz_date, CAST(SUM(coalesce(net, 0)) AS DECIMAL(28,2)) AS transfer, COUNT(*) AS n_rows
+  FROM tr WHERE biz_date IS NOT NULL GROUP BY account, biz_date
+), totals AS (
+  SELECT daily.*,
+    CAST(SUM(transfer) OVER (PARTITION BY account ORDER BY biz_date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS transfer_total,
+    CAST(SUM(transfer) OVER (PARTITION BY account, year(biz_date) ORDER BY biz_date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS transfer_ytd
+  FROM daily
+)"""
+
+DAILY_TRANSFERS_SQL = f"WITH {DAILY_TRANSFERS_CTE.strip()} SELECT account, biz_date, transfer, n_rows FROM daily"
+TRANSFERS_RUNNING_TOTAL_SQL = f"WITH {DAILY_TRANSFERS_CTE.strip()} SELECT account, biz_date, transfer_total FROM totals"
+TRANSFERS_YEAR_TO_DATE_SQL = f"WITH {DAILY_TRANSFERS_CTE.strip()} SELECT account, biz_date, transfer_ytd FROM totals"

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerflow.functions import codes
-from ledgerflow.functions.dates import iso_date, prefix_date
+from ledgerflow.functions.codes import sql_in
+from ledgerflow.functions.dates import iso_date, prefix_date, sql_prefix_date
 from ledgerflow.sources.days import day_table, index_to_date
 
 EXACT = "decimal(38,6)"
@@ -116,3 +117,70 @@ def overlay_prices(distinct_prices: DataFrame) -> DataFrame:
         .filter(F.col("fair_price_raw").isNull() | (F.col("fair_price_raw") == F.col("_max")))
         .drop("_max")
     )
+
+
+# Reference SQL (DuckDB, feeds registered as views under their table names).
+
+_C = DEFAULT_CONFIG
+
+BASKET_VOLUMES_CTE = f"""
+cal AS (
+  SELECT cal_date, bool_or(is_trading) AS is_trading FROM trading_calendar
+  WHERE cal_code = '{_C.calendar_code}' GROUP BY cal_date
+), td AS (
+  SELECT cal_date AS d, row_number() OVER (ORDER BY cal_date) AS idx FROM cal WHERE is_trading
+), rows AS (
+  SELECT t.*, {sql_prefix_date('t.occur_time')} AS trade_date FROM trade_log t
+  WHERE t.account = '{_C.main_account}' AND t.event_code IN ({sql_in(codes.IN_KIND_CODES)})
+    AND t.sec_type IN ({sql_in(_C.fund_types)})
+), vols AS (
+  SELECT b.d AS booking_date, r.trade_date, r.account, r.event_code, r.exchange, r.sec_type, r.security,
+         CAST(SUM(r.qty) AS BIGINT) AS qty
+  FROM rows r JOIN td t ON t.d = r.trade_date
+  JOIN td b ON b.idx = t.idx + (CASE {' '.join(f"WHEN r.exchange = '{e}' THEN {n}" for e, n in _C.cash_diff_lag)} END)
+  GROUP BY ALL
+)"""
+
+BASKET_VOLUMES_SQL = f"WITH {BASKET_VOLUMES_CTE.strip()} SELECT * FROM vols"
+
+# Terms are computed in whole cents and rounded half away from zero to
+# millionths in integer arithmetic, so no step goes through floating point.
+BASKET_CASH_SQL = f"""
+WITH {BASKET_VOLUMES_CTE.strip()}, b AS (
+  SELECT DISTINCT ON (security, prev_trading_date) security, listed_security,
+         CASE WHEN regexp_full_match(prev_trading_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN try_strptime(prev_trading_date, '%Y-%m-%d')::DATE END AS day, unit_size, cash_per_unit
+  FROM etf_baskets
+), j AS (
+  SELECT v.*, b.listed_security, b.unit_size, b.cash_per_unit,
+         CASE WHEN v.event_code = '{codes.REDEEM_IN_KIND}' THEN 1
+              WHEN v.event_code = '{codes.SUBSCRIBE_IN_KIND}' THEN -1 END
+         * CAST(v.qty AS HUGEINT) * CAST(b.cash_per_unit * 100 AS HUGEINT) AS num
+  FROM vols v JOIN b ON b.security = v.security AND b.day = v.trade_date
+), terms AS (
+  SELECT *, CASE
+    WHEN event_code = '{codes.REDEEM_IN_KIND}' AND qty < unit_size THEN CAST(cash_per_unit AS DECIMAL(38,6))
+    ELSE CAST(sign(num) * ((2 * abs(num) * 10000 + unit_size) // (2 * unit_size)) AS DECIMAL(38,0))
+         * CAST(0.000001 AS DECIMAL(38,6))
+  END AS term FROM j
+)
+SELECT booking_date, account, exchange, sec_type, coalesce(listed_security, security) AS fund,
+       CAST(SUM(term) AS DECIMAL(38,6)) AS cash_diff_basket
+FROM terms GROUP BY ALL
+"""
+
+DISTINCT_FAIR_PRICES_CTE = f"""
+dfp AS (
+  SELECT DISTINCT {sql_prefix_date('hold_date')} AS biz_date,
+         CASE WHEN market = 'XSHG' THEN '0' WHEN market = 'XSHE' THEN '1' END AS exchange, security, fair_price
+  FROM fair_prices
+  WHERE view_type = '{_C.valuation_view}' AND status = '{_C.valuation_status}' AND account = '{_C.valuation_account}'
+)"""
+
+DISTINCT_FAIR_PRICES_SQL = f"WITH {DISTINCT_FAIR_PRICES_CTE.strip()} SELECT * FROM dfp"
+
+FAIR_PRICE_CONFLICTS_SQL = f"""
+WITH {DISTINCT_FAIR_PRICES_CTE.strip()}
+SELECT biz_date, exchange, security, COUNT(*) AS n_prices, MIN(fair_price) AS min_price, MAX(fair_price) AS max_price
+FROM dfp WHERE fair_price IS NOT NULL GROUP BY ALL HAVING COUNT(*) >= 2
+"""

@@ -492,3 +492,15 @@ def streamed_fill_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return run_fill_aggregates_stream(spark, base_dir)
 
+
+
+TRADE_LOG_SCAN_SQL = """
+SELECT log_id,
+       CASE WHEN regexp_full_match(substr(occur_time, 1, 8), '[0-9]{8}')
+            THEN try_strptime(substr(occur_time, 1, 8), '%Y%m%d')::DATE END AS biz_date,
+       CASE WHEN regexp_full_match(substr(settle_time, 1, 8), '[0-9]{8}')
+            THEN try_strptime(substr(settle_time, 1, 8), '%Y%m%d')::DATE END AS settle_date,
+       account, event_code, exchange, security, sec_type, qty, gross, net
+FROM trade_log
+WHERE biz_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+"""
