@@ -21,6 +21,7 @@ from ledgerflow.functions.codes import sql_routes as _sql_routes
 from ledgerflow.functions.dates import prefix_date
 from ledgerflow.functions.dates import sql_prefix_date as _pd
 from ledgerflow.sources.days import day_table, index_to_date
+from ledgerflow.sources.small import broadcast_small
 
 MONEY_SUM = "decimal(28,2)"
 EXACT = "decimal(38,6)"
@@ -117,8 +118,8 @@ def with_booking_date(trades: DataFrame, calendar: DataFrame, cfg: LedgerConfig
     are never booked.  In corrected mode, rows dated on a closed day move to
     the next trading day instead of being lost.
     """
-    days = F.broadcast(day_table(calendar, cfg.calendar_code))
-    idx = F.broadcast(index_to_date(days))
+    days = day_table(calendar, cfg.calendar_code)
+    idx = index_to_date(days)
     code, exch = F.col("event_code"), F.col("exchange")
 
     d_days = days.select(
@@ -159,8 +160,8 @@ def enrich_events(trades: DataFrame, event_types: DataFrame, security_types: Dat
 
     Dictionaries have one row per code and are broadcast.
     """
-    et = F.broadcast(event_types.dropDuplicates(["event_code"]))
-    st = F.broadcast(security_types.dropDuplicates(["sec_type"]))
+    et = broadcast_small(event_types).dropDuplicates(["event_code"])
+    st = broadcast_small(security_types).dropDuplicates(["sec_type"])
     return (
         trades.join(et, "event_code", "inner")
         .join(st, "sec_type", "inner")
@@ -170,8 +171,8 @@ def enrich_events(trades: DataFrame, event_types: DataFrame, security_types: Dat
 
 def unknown_codes_report(trades: DataFrame, event_types: DataFrame, security_types: DataFrame) -> DataFrame:
     """Rows the ledger drops because a dictionary lacks their event code or type."""
-    et = F.broadcast(event_types.select("event_code", F.lit(True).alias("_ev")).dropDuplicates(["event_code"]))
-    st = F.broadcast(security_types.select("sec_type", F.lit(True).alias("_st")).dropDuplicates(["sec_type"]))
+    et = broadcast_small(event_types).select("event_code", F.lit(True).alias("_ev")).dropDuplicates(["event_code"])
+    st = broadcast_small(security_types).select("sec_type", F.lit(True).alias("_st")).dropDuplicates(["sec_type"])
     t = trades.select("log_id", "event_code", "sec_type").join(et, "event_code", "left").join(st, "sec_type", "left")
     bad_ev = F.col("_ev").isNull()
     bad_st = F.col("_st").isNull()
@@ -294,7 +295,7 @@ def sequence_events(keyed: DataFrame) -> DataFrame:
 
 def events_on_closed_days(trades: DataFrame, calendar: DataFrame, cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows dated on a day the calendar does not trade; the ledger never books them."""
-    days = F.broadcast(
+    days = (
         day_table(calendar, cfg.calendar_code).filter(F.col("is_trading")).select(F.col("cal_date").alias("biz_date"))
     )
     t = trades.withColumn("biz_date", prefix_date("occur_time")).filter(F.col("biz_date").isNotNull())
@@ -304,7 +305,7 @@ def events_on_closed_days(trades: DataFrame, calendar: DataFrame, cfg: LedgerCon
 def events_missing_quote(trades: DataFrame, quotes: DataFrame, calendar: DataFrame,
                          cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Event keys on trading days without a non-NULL close."""
-    days = F.broadcast(
+    days = (
         day_table(calendar, cfg.calendar_code).filter(F.col("is_trading")).select(F.col("cal_date").alias("biz_date"))
     )
     keys = ["biz_date", "exchange", "security", "sec_type"]

@@ -270,6 +270,15 @@ def fold_positions(steps: DataFrame, cfg: LedgerConfig = DEFAULT_CONFIG) -> Data
     ``steps`` has the key columns plus the fields of :data:`STEP_TYPE`.
     """
     step = F.struct(*[F.col(n).cast(t).alias(n) for n, t in STEP_FIELDS])
-    grouped = steps.groupBy(*KEY).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    # The fold costs CPU per step, not bytes: a byte-sized partitioning would
+    # let adaptive execution pack all keys into a few tasks.  An explicit
+    # count keeps one task per shuffle partition, and the grouping reuses
+    # this partitioning without a second exchange.
+    parts = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = (
+        steps.repartition(parts, *KEY)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    )
     rows = grouped.select(*KEY, F.explode(F.expr(fold_sql("steps", cfg))).alias("r"))
     return rows.select(*KEY, "r.*")

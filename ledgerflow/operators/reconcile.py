@@ -26,8 +26,8 @@ def carry_forward(ledger: DataFrame, quotes: DataFrame, calendar: DataFrame,
 
     Positions without a quote that day are dropped, as the ledger drops them.
     """
-    days = F.broadcast(day_table(calendar, cfg.calendar_code).filter(F.col("is_trading")))
-    idx = F.broadcast(index_to_date(days))
+    days = day_table(calendar, cfg.calendar_code).filter(F.col("is_trading"))
+    idx = index_to_date(days)
     moved = (
         ledger.filter(F.coalesce(F.col("qty") != 0, F.lit(False)))
         .join(days.select(F.col("cal_date").alias("biz_date"), F.col("day_index").alias("_i")), "biz_date")

@@ -26,8 +26,8 @@ def basket_volumes(trades: DataFrame, calendar: DataFrame, cfg: LedgerConfig = D
     Each row is assigned to the day its basket cash difference books: the
     exchange's settlement lag in trading days after the trade day.
     """
-    days = F.broadcast(day_table(calendar, cfg.calendar_code).filter(F.col("is_trading")))
-    idx = F.broadcast(index_to_date(days))
+    days = day_table(calendar, cfg.calendar_code).filter(F.col("is_trading"))
+    idx = index_to_date(days)
     lag = None
     for ex, n in cfg.cash_diff_lag:
         lag = F.when(F.col("exchange") == ex, F.lit(n)) if lag is None else lag.when(F.col("exchange") == ex, F.lit(n))

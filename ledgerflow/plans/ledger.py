@@ -28,6 +28,7 @@ from ledgerflow.operators import fold
 from ledgerflow.operators import valuation as val
 from ledgerflow.sources.days import day_table, index_to_date
 from ledgerflow.sources.tables import Tables
+from ledgerflow.sources.small import broadcast_small
 
 LEDGER_COLUMNS = [
     "biz_date", "account", "exchange", "security", "sec_type", "sec_type_name", "close_price", "fair_price",
@@ -67,8 +68,8 @@ def ledger_event_feed(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAU
         F.col("booking_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
     )
     fills = ev.aggregate_fills(booked)
-    et = F.broadcast(t.event_types.select("event_code").dropDuplicates(["event_code"]))
-    st = F.broadcast(t.security_types.dropDuplicates(["sec_type"]))
+    et = broadcast_small(t.event_types).select("event_code").dropDuplicates(["event_code"])
+    st = broadcast_small(t.security_types).dropDuplicates(["sec_type"])
     described = fills.join(et, "event_code", "inner").join(st, "sec_type", "inner")
     priced = ev.attach_close(described, ev.daily_quotes(t.quotes, on_quote_conflict))
     valued = ev.value_in_kind(priced)
@@ -95,22 +96,21 @@ def carry_quotes(quotes: DataFrame, aliases: DataFrame, on_conflict: str = "quar
 
 
 def range_indexes(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG):
-    """Scalar-subquery columns with the indexes of the first and last trading day in ``[start, end]``."""
+    """Indexes of the first and last trading day in ``[start, end]`` (one aggregate row)."""
     if start > end:
         raise ValueError(f"reversed date range {start} > {end}")
     days = day_table(t.trading_calendar, cfg.calendar_code).filter(
         F.col("is_trading") & F.col("cal_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
     )
-    lo = days.agg(F.min("day_index").cast("int")).scalar()
-    hi = days.agg(F.max("day_index").cast("int")).scalar()
-    return lo, hi
+    row = days.agg(F.min("day_index").cast("int"), F.max("day_index").cast("int")).first()
+    return F.lit(row[0]).cast("int"), F.lit(row[1]).cast("int")
 
 
 def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG,
                 opening: DataFrame | None = None, on_quote_conflict: str = "quarantine",
                 event_codes: tuple[str, ...] | None = None, with_overlay: bool = True) -> DataFrame:
-    days = F.broadcast(day_table(t.trading_calendar, cfg.calendar_code))
-    idx = F.broadcast(index_to_date(days))
+    days = day_table(t.trading_calendar, cfg.calendar_code)
+    idx = index_to_date(days)
     by_date = idx.select(F.col("biz_date").alias("_day"), F.col("day_index").cast("int").alias("d"))
     lo, hi = range_indexes(t, start, end, cfg)
 
@@ -190,8 +190,8 @@ def daily_ledger(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CO
     ``event_codes`` restricts the fold to some event codes (and leaves out
     basket cash); ``with_overlay=False`` keeps the close-based marks.
     """
-    days = F.broadcast(day_table(t.trading_calendar, cfg.calendar_code))
-    idx = F.broadcast(index_to_date(days)).select(F.col("day_index").cast("int").alias("d"), "biz_date")
+    days = day_table(t.trading_calendar, cfg.calendar_code)
+    idx = index_to_date(days).select(F.col("day_index").cast("int").alias("d"), "biz_date")
     steps = build_steps(t, start, end, cfg, opening, on_quote_conflict, event_codes, with_overlay)
     rows = fold.fold_positions(steps, cfg).join(idx, "d", "inner")
     return rows.select(

@@ -1,7 +1,7 @@
 """Calendars: trading-day index and calendar-day spines.
 
-The trading calendar is a fixed, small table (one row per code and day), so it
-is broadcast into the joins that use it.  Neighbouring trading days are
+The trading calendar is a small table (one row per code and day) whose size
+does not grow with the data; joins broadcast it after a size check.  Neighbouring trading days are
 computed over the whole calendar before any range filter so that the first day
 of a range still sees its predecessors.
 """

@@ -2,8 +2,11 @@
 
 ``day_table`` gives, for every calendar day of one exchange calendar, whether it
 trades, its trading-day index, and the index of the first trading day on or
-after it.  Joining a fact table to it by date is a broadcast hash join: the
-table grows with the calendar span only, never with the data.
+after it.  The table grows with the calendar span only, never with the data,
+so joins broadcast it once its size is checked (``sources.small``).  It is
+computed once per session and cached: every job of a run books against the
+same days, and the two single-partition windows that number the days run
+once instead of once per join.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.small import broadcast_small
+
 
 def day_table(calendar: DataFrame, cal_code: str) -> DataFrame:
     days = (
@@ -24,7 +29,10 @@ def day_table(calendar: DataFrame, cal_code: str) -> DataFrame:
         F.when(F.col("is_trading"), F.sum(F.col("is_trading").cast("bigint")).over(w)),
     )
     ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return indexed.withColumn("open_index", F.first("day_index", ignorenulls=True).over(ahead))
+    table = indexed.withColumn("open_index", F.first("day_index", ignorenulls=True).over(ahead)).cache()
+    # The hint travels through the filters and projections callers put on
+    # top, so every join against a view of this table broadcasts it.
+    return broadcast_small(table)
 
 
 def index_to_date(days: DataFrame) -> DataFrame:
