@@ -320,6 +320,14 @@ def _span(t: Tables) -> tuple[str, str]:
     return lg.calendar_span(t)
 
 
+def _range(t: Tables, start: str | None, end: str | None) -> tuple[str, str]:
+    """The given range, with missing ends taken from the trading calendar's span."""
+    if start is not None and end is not None:
+        return start, end
+    first, last = _span(t)
+    return start or first, end or last
+
+
 def daily_ledger(spark: SparkSession, base_dir: str, cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """The daily position ledger over every trading day of the calendar."""
     t = _t(spark, base_dir)
@@ -327,6 +335,14 @@ def daily_ledger(spark: SparkSession, base_dir: str, cfg: LedgerConfig = DEFAULT
     return lg.daily_ledger(t, start, end, cfg)
 
 
+def ledger_by_year(spark: SparkSession, base_dir: str, cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The daily ledger over the whole calendar, run and written one calendar year at a time."""
+    t = _t(spark, base_dir)
+    start, end = _span(t)
+    path = scratch_dir(spark, "ledger_by_year")
+    return lg.daily_ledger_in_ranges(t, lg.year_ranges(start, end), path, cfg)
+
+
 def daily_ledger_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily ledger with the opt-in corrections."""
     return daily_ledger(spark, base_dir, DEFAULT_CONFIG.with_(semantics="corrected"))
@@ -411,27 +427,33 @@ def ledger_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.ledger_daily_totals(daily_ledger(spark, base_dir))
 
 
-def add_financing(spark: SparkSession, base_dir: str, start: str = YEAR_START, end: str = YEAR_END) -> DataFrame:
-    """Ledger P&L per day plus financing P&L, added once per ledger row."""
+def add_financing(spark: SparkSession, base_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Ledger P&L per day plus financing P&L, added once per ledger row (whole calendar by default)."""
     t = _t(spark, base_dir)
+    start, end = _range(t, start, end)
     ledger = lg.daily_ledger(t, start, end)
     return rec.add_financing(ledger, stm.financing_pnl(t.financing, start, end))
 
 
-def pnl_reconciliation(spark: SparkSession, base_dir: str, start: str = YEAR_START,
-                       end: str = YEAR_END) -> DataFrame:
-    """Ledger plus financing P&L against the statement: five measures, both sides and differences."""
+def pnl_reconciliation(spark: SparkSession, base_dir: str, start: str | None = None,
+                       end: str | None = None) -> DataFrame:
+    """Ledger plus financing P&L against the statement: five measures, both sides and differences.
+
+    The range defaults to the whole trading calendar.
+    """
     t = _t(spark, base_dir)
+    start, end = _range(t, start, end)
     ledger = lg.daily_ledger(t, start, end)
     fin = stm.financing_pnl(t.financing, start, end)
     statement = stm.statement_pnl(_statement_daily(t, start, end))
     return rec.pnl_reconciliation(ledger, fin, statement)
 
 
-def balance_reconciliation(spark: SparkSession, base_dir: str, start: str = YEAR_START,
-                           end: str = YEAR_END) -> DataFrame:
-    """Daily ledger totals less the statement's, on ledger days."""
+def balance_reconciliation(spark: SparkSession, base_dir: str, start: str | None = None,
+                           end: str | None = None) -> DataFrame:
+    """Daily ledger totals less the statement's, on ledger days (whole calendar by default)."""
     t = _t(spark, base_dir)
+    start, end = _range(t, start, end)
     ledger = lg.daily_ledger(t, start, end)
     return rec.balance_reconciliation(ledger, _statement_daily(t, start, end))
 

@@ -244,3 +244,40 @@ def rerun_days(t: Tables, path: str, start: str, end: str, cfg: LedgerConfig = D
     staged = scratch_dir(spark, "ledger_rerun")
     fresh.write.mode("overwrite").parquet(staged)
     return replace_days(spark.read.parquet(staged).select(*LEDGER_COLUMNS), path, start, end)
+
+
+def year_ranges(start: str, end: str) -> list[tuple[str, str]]:
+    """``[start, end]`` cut at each 1 January into calendar-year ranges."""
+    if start > end:
+        raise ValueError(f"reversed date range {start} > {end}")
+    a, b = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    out = []
+    while a <= b:
+        last = min(dt.date(a.year, 12, 31), b)
+        out.append((a.isoformat(), last.isoformat()))
+        a = dt.date(a.year + 1, 1, 1)
+    return out
+
+
+def daily_ledger_in_ranges(t: Tables, ranges: list[tuple[str, str]], path: str,
+                           cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ledger over consecutive ranges, written by day to ``path`` one range at a time.
+
+    Each range after the first is seeded from the rows already written for
+    the trading day before it, so the table equals one run over the union.
+    Running a long history a year at a time bounds each position's step
+    array by one year of days, and the written table cuts the lineage
+    between ranges: a lost executor recomputes at most the range in flight.
+    """
+    spark = t.spark
+    for i, (start, end) in enumerate(ranges):
+        opening = None
+        if i > 0:
+            before = previous_trading_day(t, start, cfg)
+            if before is not None:
+                written = spark.read.parquet(path).select(*LEDGER_COLUMNS)
+                opening = written.filter(F.col("biz_date") == F.lit(before))
+        part = daily_ledger(t, start, end, cfg, opening=opening)
+        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("biz_date").parquet(path))
+    return spark.read.parquet(path).select(*LEDGER_COLUMNS)

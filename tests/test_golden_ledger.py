@@ -192,3 +192,20 @@ def test_shuffled_input_changes_nothing(spark, feeds):
 
 def test_time_strings(spark, feeds):
     assert t(D[0]) == "20240304100000"
+
+
+def test_ranges_chained_through_the_written_table_equal_one_run(spark, feeds, tmp_path):
+    base = golden_feeds(feeds)
+    tables = Tables(spark, base)
+    whole = lg.daily_ledger(tables, D[0].isoformat(), D[-1].isoformat()).collect()
+    ranges = [(D[0].isoformat(), D[1].isoformat()), (D[2].isoformat(), D[2].isoformat()),
+              (D[3].isoformat(), D[-1].isoformat())]
+    chained = lg.daily_ledger_in_ranges(tables, ranges, str(tmp_path / "ledger")).collect()
+    assert sorted(chained, key=_row_key) == sorted(whole, key=_row_key)
+
+
+def test_year_ranges():
+    assert lg.year_ranges("2023-11-01", "2025-02-28") == [
+        ("2023-11-01", "2023-12-31"), ("2024-01-01", "2024-12-31"), ("2025-01-01", "2025-02-28")]
+    with pytest.raises(ValueError):
+        lg.year_ranges("2024-02-01", "2024-01-01")

@@ -116,12 +116,18 @@ def _close(a, b) -> bool:
     return a == b
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3, 4])
-def test_ledger_matches_day_by_day_model(spark, feeds, seed):
+@pytest.mark.parametrize("seed,chained", [(1, False), (2, False), (3, False), (4, False), (5, True), (6, True)])
+def test_ledger_matches_day_by_day_model(spark, feeds, tmp_path, seed, chained):
     tables_rows = make_feeds(seed)
     base = feeds(**tables_rows)
     start, end = OPEN_DAYS[0], OPEN_DAYS[-1]
-    got = lg.daily_ledger(Tables(spark, base), start.isoformat(), end.isoformat()).collect()
+    if chained:
+        # Three ranges chained through the written table, cut mid-week and at the holiday.
+        cuts = [(OPEN_DAYS[0], OPEN_DAYS[3]), (OPEN_DAYS[4], OPEN_DAYS[6]), (OPEN_DAYS[7], OPEN_DAYS[-1])]
+        ranges = [(a.isoformat(), b.isoformat()) for a, b in cuts]
+        got = lg.daily_ledger_in_ranges(Tables(spark, base), ranges, str(tmp_path / "ledger")).collect()
+    else:
+        got = lg.daily_ledger(Tables(spark, base), start.isoformat(), end.isoformat()).collect()
     want = ledger_model.run(
         tables_rows["trade_log"], tables_rows["quotes"], tables_rows["trading_calendar"], EVENT_TYPES,
         SECURITY_TYPES, tables_rows["etf_baskets"], tables_rows["fair_prices"], start, end, DEFAULT_CONFIG,
