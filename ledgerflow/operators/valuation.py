@@ -16,15 +16,18 @@ from ledgerflow.functions import codes
 from ledgerflow.functions.codes import sql_in
 from ledgerflow.functions.dates import iso_date, prefix_date, sql_prefix_date
 from ledgerflow.sources.days import day_table, index_to_date
+from ledgerflow.sources.small import broadcast_small
 
 EXACT = "decimal(38,6)"
 
 
-def basket_volumes(trades: DataFrame, calendar: DataFrame, cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+def basket_volumes(trades: DataFrame, calendar: DataFrame, event_types: DataFrame,
+                   cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Subscribed and redeemed fund shares of the main account per fund and trade day.
 
     Each row is assigned to the day its basket cash difference books: the
-    exchange's settlement lag in trading days after the trade day.
+    exchange's settlement lag in trading days after the trade day.  Only
+    event codes the event dictionary knows count, as in the ledger itself.
     """
     days = day_table(calendar, cfg.calendar_code).filter(F.col("is_trading"))
     idx = index_to_date(days)
@@ -37,6 +40,8 @@ def basket_volumes(trades: DataFrame, calendar: DataFrame, cfg: LedgerConfig = D
             & F.col("event_code").isin(*codes.IN_KIND_CODES)
             & F.col("sec_type").isin(*cfg.fund_types)
         )
+        .join(broadcast_small(event_types).select("event_code").dropDuplicates(["event_code"]), "event_code",
+              "left_semi")
         .withColumn("trade_date", prefix_date("occur_time"))
         .join(days.select(F.col("cal_date").alias("trade_date"), F.col("day_index").alias("_t_idx")),
               "trade_date", "inner")
@@ -132,6 +137,7 @@ cal AS (
 ), rows AS (
   SELECT t.*, {sql_prefix_date('t.occur_time')} AS trade_date FROM trade_log t
   WHERE t.account = '{_C.main_account}' AND t.event_code IN ({sql_in(codes.IN_KIND_CODES)})
+    AND t.event_code IN (SELECT event_code FROM event_types)
     AND t.sec_type IN ({sql_in(_C.fund_types)})
 ), vols AS (
   SELECT b.d AS booking_date, r.trade_date, r.account, r.event_code, r.exchange, r.sec_type, r.security,

@@ -295,13 +295,13 @@ def financing_pnl(spark: SparkSession, base_dir: str, start: str = YEAR_START, e
 def basket_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main-account subscriptions and redemptions per fund, trade day and booking day."""
     t = _t(spark, base_dir)
-    return val.basket_volumes(t.trade_log, t.trading_calendar)
+    return val.basket_volumes(t.trade_log, t.trading_calendar, t.event_types)
 
 
 def basket_cash(spark: SparkSession, base_dir: str) -> DataFrame:
     """Basket-implied cash difference per booking day and listed fund."""
     t = _t(spark, base_dir)
-    return val.basket_cash(val.basket_volumes(t.trade_log, t.trading_calendar), t.etf_baskets)
+    return val.basket_cash(val.basket_volumes(t.trade_log, t.trading_calendar, t.event_types), t.etf_baskets)
 
 
 def distinct_fair_prices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
     )
 
     trades = scan_window(t.trade_log, start, end)
-    basket = val.basket_cash(val.basket_volumes(trades, t.trading_calendar, cfg), t.etf_baskets)
+    basket = val.basket_cash(val.basket_volumes(trades, t.trading_calendar, t.event_types, cfg), t.etf_baskets)
     basket = basket.join(by_date, basket["booking_date"] == by_date["_day"], "inner").filter(
         F.col("d").between(lo, hi)
     ).select(
