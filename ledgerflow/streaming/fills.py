@@ -34,11 +34,13 @@ def fill_aggregates_stream(trades: DataFrame, calendar: DataFrame, cfg: LedgerCo
 
 
 def run_fill_aggregates_stream(spark: SparkSession, base_dir: str, out_path: str | None = None,
-                               checkpoint: str | None = None, cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+                               checkpoint: str | None = None, cfg: LedgerConfig = DEFAULT_CONFIG,
+                               files_per_batch: int | None = None) -> DataFrame:
+    """Drain the trade-log stream into the fill aggregate table; a rerun with the same folders resumes."""
     out_path = out_path or scratch_dir(spark, "streamed_fill_aggregates")
     checkpoint = checkpoint or scratch_dir(spark, "streamed_fill_aggregates_ckpt")
     calendar = read_table(spark, base_dir, "trading_calendar")
-    agg = fill_aggregates_stream(trade_log_stream(spark, base_dir), calendar, cfg)
-    return run_to_table(spark, agg, out_path, checkpoint, "fill_aggregates").select(
+    agg = fill_aggregates_stream(trade_log_stream(spark, base_dir, files_per_batch), calendar, cfg)
+    return run_to_table(spark, agg, out_path, checkpoint, "fill_aggregates", ev.GROUP_KEYS, "booking_date").select(
         *ev.GROUP_KEYS, "qty", "gross", "net", "fee", "n_rows"
     )

@@ -40,10 +40,12 @@ def daily_transfers_stream(trades: DataFrame) -> DataFrame:
 
 
 def run_daily_transfers_stream(spark: SparkSession, base_dir: str, out_path: str | None = None,
-                               checkpoint: str | None = None) -> DataFrame:
+                               checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Drain the trade-log stream into the daily transfer table; a rerun with the same folders resumes."""
     out_path = out_path or scratch_dir(spark, "streamed_daily_transfers")
     checkpoint = checkpoint or scratch_dir(spark, "streamed_daily_transfers_ckpt")
-    agg = daily_transfers_stream(trade_log_stream(spark, base_dir))
-    return run_to_table(spark, agg, out_path, checkpoint, "daily_transfers").select(
+    agg = daily_transfers_stream(trade_log_stream(spark, base_dir, files_per_batch))
+    return run_to_table(spark, agg, out_path, checkpoint, "daily_transfers", ["account", "biz_date"],
+                        "biz_date").select(
         "account", "biz_date", "transfer", "n_rows"
     )
