@@ -10,9 +10,11 @@ valuation price) followed by that day's aggregated events in code order and
 the day's basket cash.  Its length is bounded by days x event codes, never by
 the number of raw fills, because fills are aggregated before the shuffle.
 
-The fold emits one row per day on which the key has a ledger row.  The
-valuation overlay and the day-over-day unrealized change are applied as each
-day closes, so the finished ledger needs no further join or window.
+The fold only carries state and emits each day's closing state; everything
+that needs no state (the valuation overlay, the day-over-day unrealized
+change and P&L) is computed afterwards by :func:`finish_days` with ordinary
+column expressions and one window, which run in generated code instead of the
+interpreted lambda.
 
 Money is carried as ``decimal(38,6)``.  A disposal's new cost is
 ``C x (Q - q) / Q`` rounded half away from zero at 6 decimals, and the
@@ -22,7 +24,7 @@ creates or loses money.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,10 +60,10 @@ STEP_FIELDS = [
 STEP_TYPE = T.StructType([T.StructField(n, t, True) for n, t in STEP_FIELDS])
 
 ROW_FIELDS = [
-    ("d", T.IntegerType()), ("name", T.StringType()), ("close", P), ("fair", P), ("qty", T.LongType()),
-    ("cost", M), ("mv", M), ("realized", M), ("fee", M), ("in_kind", M), ("cash_subst", M),
-    ("cash_refund", M), ("cash_diff_settled", M), ("cash_diff_basket", M), ("dividend", M),
-    ("dfv", M), ("pnl", M), ("anomaly", T.BooleanType()),
+    ("d", T.IntegerType()), ("name", T.StringType()), ("close", P), ("fp", P), ("has_fp", T.BooleanType()),
+    ("qty", T.LongType()), ("cost", M), ("mv", M), ("realized", M), ("fee", M), ("in_kind", M),
+    ("cash_subst", M), ("cash_refund", M), ("cash_diff_settled", M), ("cash_diff_basket", M), ("dividend", M),
+    ("anomaly", T.BooleanType()), ("seeded", T.BooleanType()),
 ]
 ROW_TYPE = T.StructType([T.StructField(n, t, True) for n, t in ROW_FIELDS])
 
@@ -70,7 +72,7 @@ STATE_FIELDS = [
     ("qty", T.LongType()), ("cost", M), ("mv", M), ("realized", M), ("fee", M), ("in_kind", M),
     ("cash_subst", M), ("cash_refund", M), ("cash_diff_settled", M), ("cash_diff_basket", M),
     ("dividend", M), ("anomaly", T.BooleanType()), ("fp", P), ("has_fp", T.BooleanType()),
-    ("last_d", T.IntegerType()), ("last_u", M), ("last_close", P), ("seeded", T.BooleanType()),
+    ("last_close", P), ("seeded", T.BooleanType()),
     ("out", T.ArrayType(ROW_TYPE)),
 ]
 STATE_TYPE = T.StructType([T.StructField(n, t, True) for n, t in STATE_FIELDS])
@@ -91,19 +93,9 @@ def _struct(fields: list[tuple[str, str]], vals: dict[str, str]) -> str:
     return "named_struct(" + ", ".join(parts) + ")"
 
 
-def _finished_row(st: str) -> str:
-    """SQL of the state's ledger row for its day, with overlay, unrealized change and P&L."""
-    overlay = f"({st}.has_fp AND coalesce({st}.qty <> 0, false))"
-    mv = f"CASE WHEN {overlay} THEN round(CAST({st}.qty AS decimal(20,0)) * round({st}.fp, 4), 2) ELSE {st}.mv END"
-    prev_u = f"CASE WHEN {st}.last_d = {st}.d - 1 THEN {st}.last_u ELSE 0 END"
-    dfv = f"({_z(mv)} - {_z(st + '.cost')} - {_z(prev_u)})"
-    pnl = (
-        f"({_z(st + '.realized')} + {_z(st + '.cash_diff_basket')} + {_z(st + '.cash_refund')} - {_z(st + '.fee')}"
-        f" + {_z(st + '.cash_subst')} + {_z(st + '.in_kind')} + {_z(st + '.dividend')} + {_z(dfv)})"
-    )
-    vals = {n: f"{st}.{n}" for n, _ in ROW_FIELDS}
-    vals.update(mv=mv, fair=f"CASE WHEN {overlay} THEN round({st}.fp, 3) END", dfv=dfv, pnl=pnl)
-    return _struct(ROW_FIELDS, vals)
+def _closing_row(st: str) -> str:
+    """SQL of the state's row for its day, as the fold leaves it."""
+    return _struct(ROW_FIELDS, {n: f"{st}.{n}" for n, _ in ROW_FIELDS})
 
 
 ROW_TYPE_SQL = ROW_TYPE.simpleString()
@@ -124,15 +116,9 @@ def merge_sql(cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
     p = "coalesce(x.p, st.close, st.last_close)" if corrected else "x.p"
     dec = "decimal(20,0)"
 
-    fresh = "(st.has_row AND NOT coalesce(st.seeded, false))"
-    done = _finished_row(st)
-    emit = f"CASE WHEN {fresh} THEN concat(st.out, array({done})) ELSE st.out END"
-    last_u_new = (
-        f"CASE WHEN {fresh} THEN "
-        f"{_z('CASE WHEN st.has_fp AND coalesce(st.qty <> 0, false) THEN round(CAST(st.qty AS ' + dec + ') * round(st.fp, 4), 2) ELSE st.mv END')}"
-        f" - {_z('st.cost')} ELSE st.last_u END"
-    )
-    last_d_new = f"CASE WHEN {fresh} THEN st.d ELSE st.last_d END"
+    # A day closes when the next day opens; snapshot rows are emitted too,
+    # flagged, so the day-over-day change can see them.
+    emit = f"CASE WHEN st.has_row THEN concat(st.out, array({_closing_row(st)})) ELSE st.out END"
     last_close = "coalesce(st.close, st.last_close)"
 
     nonzero = "coalesce(st.qty <> 0, false)"
@@ -151,14 +137,12 @@ def merge_sql(cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
         close=f"CASE WHEN {carry} THEN {carry_price} END", qty=f"CASE WHEN {carry} THEN st.qty END",
         cost=f"CASE WHEN {carry} THEN st.cost END",
         mv=f"CASE WHEN {carry} THEN {carry_price} * CAST(st.qty AS {dec}) END",
-        anomaly="false", fp="x.fp", has_fp="x.has_fp", last_d=last_d_new, last_u=last_u_new,
-        last_close=last_close, seeded="false", out=emit,
+        anomaly="false", fp="x.fp", has_fp="x.has_fp", last_close=last_close, seeded="false", out=emit,
     )
     snap = {n: "NULL" for n, _ in STATE_FIELDS}
     snap.update(
         d="x.d", has_row="true", name="x.name", close="x.s_close", qty="x.s_qty", cost="x.s_cost", mv="x.s_mv",
-        anomaly="false", has_fp="false", last_d="x.d", last_u=f"{_z('x.s_mv')} - {_z('x.s_cost')}",
-        last_close="x.s_close", seeded="true", out="st.out",
+        anomaly="false", has_fp="false", last_close="x.s_close", seeded="true", out="st.out",
     )
 
     # Acquisitions: a key without a row has every field NULL, so the matched
@@ -256,8 +240,7 @@ def merge_sql(cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
 
 
 def finish_sql() -> str:
-    fresh = "(st.has_row AND NOT coalesce(st.seeded, false))"
-    return f"st -> CASE WHEN {fresh} THEN concat(st.out, array({_finished_row('st')})) ELSE st.out END"
+    return f"st -> CASE WHEN st.has_row THEN concat(st.out, array({_closing_row('st')})) ELSE st.out END"
 
 
 def fold_sql(array_col: str, cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
@@ -265,9 +248,10 @@ def fold_sql(array_col: str, cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
 
 
 def fold_positions(steps: DataFrame, cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Fold each key's steps into its daily ledger rows.
+    """Fold each key's steps into its daily closing states (snapshot rows flagged ``seeded``).
 
-    ``steps`` has the key columns plus the fields of :data:`STEP_TYPE`.
+    ``steps`` has the key columns plus the fields of :data:`STEP_TYPE`.  The
+    result stays hash-partitioned by the key.
     """
     step = F.struct(*[F.col(n).cast(t).alias(n) for n, t in STEP_FIELDS])
     # The fold costs CPU per step, not bytes: a byte-sized partitioning would
@@ -282,3 +266,40 @@ def fold_positions(steps: DataFrame, cfg: LedgerConfig = DEFAULT_CONFIG) -> Data
     )
     rows = grouped.select(*KEY, F.explode(F.expr(fold_sql("steps", cfg))).alias("r"))
     return rows.select(*KEY, "r.*")
+
+
+def _zero(c):
+    return F.coalesce(c, F.lit(0))
+
+
+def finish_days(states: DataFrame) -> DataFrame:
+    """Overlay valuation prices, then add the day-over-day unrealized change and P&L.
+
+    Where a valuation price exists and the quantity is non-zero, market value
+    becomes ``round(qty x round(price, 4), 2)`` and the fair price
+    ``round(price, 3)``.  With ``U = market value - cost`` (NULLs as 0), the
+    change is today's U less the previous trading day's U of the key, or less
+    0 when the key had no row that day.  The window partitions by the key,
+    which the fold's output is already partitioned by, so it adds no shuffle.
+    Snapshot rows only feed the change and are dropped.
+    """
+    qty, fp = F.col("qty"), F.col("fp")
+    overlay = F.coalesce(F.col("has_fp"), F.lit(False)) & F.coalesce(qty != 0, F.lit(False))
+    mv = F.when(overlay, F.round(qty.cast("decimal(20,0)") * F.round(fp, 4), 2)).otherwise(F.col("mv")).cast(M)
+    fair = F.when(overlay, F.round(fp, 3)).cast(P)
+    marked = states.withColumn("mv", mv).withColumn("fair", fair).withColumn(
+        "_u", (_zero(F.col("mv")) - _zero(F.col("cost"))).cast(M))
+    w = Window.partitionBy(*KEY).orderBy("d")
+    prev_u = F.when(F.lag("d").over(w) == F.col("d") - 1, F.lag("_u").over(w)).otherwise(F.lit(0))
+    dfv = (F.col("_u") - prev_u).cast(M)
+    with_change = marked.withColumn("dfv", dfv)
+    pnl = (
+        _zero(F.col("realized")) + _zero(F.col("cash_diff_basket")) + _zero(F.col("cash_refund"))
+        - _zero(F.col("fee")) + _zero(F.col("cash_subst")) + _zero(F.col("in_kind")) + _zero(F.col("dividend"))
+        + _zero(F.col("dfv"))
+    ).cast(M)
+    return (
+        with_change.withColumn("pnl", pnl)
+        .filter(~F.coalesce(F.col("seeded"), F.lit(False)))
+        .drop("_u", "seeded", "fp", "has_fp")
+    )

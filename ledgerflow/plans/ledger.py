@@ -193,7 +193,7 @@ def daily_ledger(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CO
     days = day_table(t.trading_calendar, cfg.calendar_code)
     idx = index_to_date(days).select(F.col("day_index").cast("int").alias("d"), "biz_date")
     steps = build_steps(t, start, end, cfg, opening, on_quote_conflict, event_codes, with_overlay)
-    rows = fold.fold_positions(steps, cfg).join(idx, "d", "inner")
+    rows = fold.finish_days(fold.fold_positions(steps, cfg)).join(idx, "d", "inner")
     return rows.select(
         "biz_date", "account", "exchange", "security", "sec_type",
         F.col("name").alias("sec_type_name"), F.col("close").alias("close_price"),
