@@ -4,7 +4,7 @@ Dictionaries, calendars and code maps are small by design, but a join should
 not rely on that: ``broadcast_small`` counts at most ``max_rows + 1`` rows of
 the table and hints a broadcast only when it fits.  A larger table gets no
 hint, so Spark plans a shuffle join (or broadcasts it at run time if adaptive
-execution measures it small).  Each verdict is kept per query plan, so a
+execution measures it small).  Each answer is kept per query plan, so a
 table used by many joins of one job is counted once.
 """
 
@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 # Rows of a narrow dimension that still broadcast cheaply to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
-_verdicts: dict[int, bool] = {}
+_fits_seen: dict[int, bool] = {}
 
 
 def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
     key = hash((df.semanticHash(), max_rows))
-    if key not in _verdicts:
-        _verdicts[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _verdicts[key]
+    if key not in _fits_seen:
+        _fits_seen[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _fits_seen[key]
 
 
 def broadcast_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerflow.operators import events, legs, positions, statement, transfers,
 from ledgerflow.plans import jobs
 from ledgerflow.sources import calendar
 
-ORACLE_SQL: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "daily_transfers": transfers.DAILY_TRANSFERS_SQL,
     "transfers_running_total": transfers.TRANSFERS_RUNNING_TOTAL_SQL,
     "transfers_year_to_date": transfers.TRANSFERS_YEAR_TO_DATE_SQL,
