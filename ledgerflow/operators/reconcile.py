@@ -98,28 +98,41 @@ def add_financing(ledger: DataFrame, fin: DataFrame) -> DataFrame:
     return j.select("biz_date", "ledger_pnl", "fin_pnl", "n_rows", total.cast(MONEY).alias("total_pnl"))
 
 
+def reconcile(left: DataFrame, right: DataFrame, keys: list[str], measures: list[str],
+              left_name: str = "left", right_name: str = "right", money: str = MONEY) -> DataFrame:
+    """Side-by-side comparison of two tables: for each measure, both values and their difference.
+
+    Keys found on one side only still give a row; a missing side counts as 0,
+    as do NULL measures.  There is no tolerance and no filter, so a table
+    reconciled with itself gives zero differences everywhere.  Both inputs
+    should have one row per key (day-level totals here), which keeps the full
+    join small.
+    """
+    lhs = left.select(*keys, *[F.col(m).alias(f"_l_{m}") for m in measures])
+    rhs = right.select(*keys, *[F.col(m).alias(f"_r_{m}") for m in measures])
+    j = lhs.join(rhs, keys, "full")
+    cols = [F.col(k) for k in keys]
+    for m in measures:
+        a = F.coalesce(F.col(f"_l_{m}"), F.lit(0)).cast(money)
+        b = F.coalesce(F.col(f"_r_{m}"), F.lit(0)).cast(money)
+        cols += [a.alias(f"{left_name}_{m}"), b.alias(f"{right_name}_{m}"), (a - b).cast(money).alias(f"diff_{m}")]
+    return j.select(*cols)
+
+
 def pnl_reconciliation(ledger: DataFrame, fin: DataFrame, statement: DataFrame) -> DataFrame:
     """Ledger (plus financing) against the statement, day by day: both sides and the differences."""
     totals = ledger_daily_totals(ledger).join(
         add_financing(ledger, fin).select("biz_date", "total_pnl"), "biz_date", "left"
     )
     ours = totals.select(
-        "biz_date", F.col("spread").alias("l_spread"), F.col("non_spread").alias("l_non_spread"),
-        F.col("unrealized_change").alias("l_unrealized"), F.col("fee").alias("l_fee"),
-        F.col("total_pnl").alias("l_pnl"),
+        "biz_date", "spread", "non_spread", F.col("unrealized_change").alias("unrealized"), "fee",
+        F.col("total_pnl").alias("pnl"),
     )
     theirs = statement.select(
-        "biz_date", F.col("spread").alias("s_spread"), F.col("non_spread").alias("s_non_spread"),
-        F.col("unrealized_change").alias("s_unrealized"), F.col("fee").alias("s_fee"), F.col("pnl").alias("s_pnl"),
+        "biz_date", "spread", "non_spread", F.col("unrealized_change").alias("unrealized"), "fee", "pnl",
     )
-    j = ours.join(theirs, "biz_date", "full")
-    cols = ["biz_date"]
-    for name in ["spread", "non_spread", "unrealized", "fee", "pnl"]:
-        left = F.coalesce(F.col(f"l_{name}"), F.lit(0)).cast(MONEY)
-        right = F.coalesce(F.col(f"s_{name}"), F.lit(0)).cast(MONEY)
-        cols += [left.alias(f"ledger_{name}"), right.alias(f"statement_{name}"),
-                 (left - right).cast(MONEY).alias(f"diff_{name}")]
-    return j.select(*cols)
+    return reconcile(ours, theirs, ["biz_date"], ["spread", "non_spread", "unrealized", "fee", "pnl"],
+                     "ledger", "statement")
 
 
 def balance_reconciliation(ledger: DataFrame, statement_daily: DataFrame) -> DataFrame:

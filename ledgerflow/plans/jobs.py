@@ -223,9 +223,16 @@ def trade_log_scan(spark: SparkSession, base_dir: str, start: str = YEAR_START,
 
 # Quotes and validation ---------------------------------------------------
 
-def daily_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One close per day and key; conflicting keys are quarantined, not output."""
-    return ev.daily_quotes(_t(spark, base_dir).quotes, on_conflict="quarantine")
+def daily_quotes(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """One close per day and key; keys with conflicting prices go to a quarantine table, not the output.
+
+    The quarantine table (default: a fresh folder under the checkpoint
+    folder) lists each conflicting key with its lowest price and row count.
+    """
+    t = _t(spark, base_dir)
+    path = quarantine or scratch_dir(spark, "quote_quarantine")
+    ev.quote_conflicts(t.quotes).write.mode("overwrite").parquet(path)
+    return ev.daily_quotes(t.quotes, on_conflict="quarantine")
 
 
 def duplicate_quote_keys(spark: SparkSession, base_dir: str) -> DataFrame:
