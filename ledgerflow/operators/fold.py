@@ -115,6 +115,13 @@ def merge_sql(cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
     code = "x.code"
     p = "coalesce(x.p, st.close, st.last_close)" if corrected else "x.p"
     dec = "decimal(20,0)"
+    # In-kind moves are valued at the day's close; without one, the corrected
+    # rules value them at the last known close instead of leaving them NULL.
+    in_kind_codes = ", ".join(f"'{c}'" for c in codes.IN_KIND_CODES)
+    amt = (
+        f"(CASE WHEN x.a IS NULL AND {code} IN ({in_kind_codes}) THEN {p} * CAST(x.q AS {dec}) ELSE x.a END)"
+        if corrected else "x.a"
+    )
 
     # A day closes when the next day opens; snapshot rows are emitted too,
     # flagged, so the day-over-day change can see them.
@@ -124,7 +131,7 @@ def merge_sql(cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
     nonzero = "coalesce(st.qty <> 0, false)"
     adjacent = "coalesce(st.d = x.d - 1, false)"
     if corrected:
-        carry_price = f"CASE WHEN x.has_quote THEN x.p ELSE {last_close} END"
+        carry_price = f"coalesce(x.p, {last_close})"
         carry = f"(st.has_row AND {adjacent} AND {nonzero})"
     else:
         carry_price = "x.p"
@@ -150,9 +157,9 @@ def merge_sql(cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
     acq_qty = f"({_z('st.qty')} + x.q)"
     acq = dict(same)
     acq.update(
-        has_row="true", name="x.name", qty=acq_qty, cost=f"{_z('st.cost')} + x.a", fee=f"{_z('st.fee')} + x.f",
+        has_row="true", name="x.name", qty=acq_qty, cost=f"{_z('st.cost')} + {amt}", fee=f"{_z('st.fee')} + x.f",
         close=p,
-        in_kind=f"{_z('st.in_kind')} + CASE WHEN {code} = '{codes.SUBSCRIBE_IN_KIND}' THEN x.a ELSE 0 END",
+        in_kind=f"{_z('st.in_kind')} + CASE WHEN {code} = '{codes.SUBSCRIBE_IN_KIND}' THEN {amt} ELSE 0 END",
         mv=f"{p} * CAST({acq_qty} AS {dec})",
     )
 
@@ -164,8 +171,8 @@ def merge_sql(cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
     disp = dict(same)
     disp.update(
         has_row="true", name="x.name", qty=new_q, cost=new_c, fee=f"{_z('st.fee')} + {_z('x.f')}",
-        realized=f"{_z('st.realized')} + {_z('x.a')} - {released}",
-        in_kind=f"{_z('st.in_kind')} + CASE WHEN {code} = '{codes.REDEEM_IN_KIND}' THEN -x.a ELSE 0 END",
+        realized=f"{_z('st.realized')} + {_z(amt)} - {released}",
+        in_kind=f"{_z('st.in_kind')} + CASE WHEN {code} = '{codes.REDEEM_IN_KIND}' THEN -{amt} ELSE 0 END",
         close=p, mv=f"{p} * CAST({new_q} AS {dec})",
     )
     disp_applies = "st.has_row" if not corrected else "true"
