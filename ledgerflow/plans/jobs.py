@@ -471,7 +471,7 @@ def ledger_restart_from_snapshot(spark: SparkSession, base_dir: str, stop_after:
     start, end = _span(t)
     first = lg.daily_ledger(t, start, stop_after)
     staged = scratch_dir(spark, "ledger_first_leg")
-    sinks.write_by_day(first, staged)
+    sinks.write_by_day(first, staged, cluster=True)
     first_back = spark.read.parquet(staged).select(*lg.LEDGER_COLUMNS)
     last_day = first_back.agg(F.max("biz_date")).first()[0]
     resume = (last_day + dt.timedelta(days=1)).isoformat()
@@ -485,7 +485,7 @@ def ledger_rerun_days(spark: SparkSession, base_dir: str, rerun_from: str = RERU
     t = _t(spark, base_dir)
     start, end = _span(t)
     path = scratch_dir(spark, "ledger")
-    sinks.write_by_day(lg.daily_ledger(t, start, end), path)
+    sinks.write_by_day(lg.daily_ledger(t, start, end), path, cluster=True)
     lg.rerun_days(t, path, rerun_from, end)
     return spark.read.parquet(path).select(*lg.LEDGER_COLUMNS)
 

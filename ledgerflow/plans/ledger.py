@@ -27,6 +27,7 @@ from ledgerflow.operators import events as ev
 from ledgerflow.operators import fold
 from ledgerflow.operators import valuation as val
 from ledgerflow.sources.days import day_table, index_to_date
+from ledgerflow.sinks.tables import clustered_by_day
 from ledgerflow.sources.tables import Tables
 from ledgerflow.sources.small import broadcast_small
 
@@ -60,6 +61,16 @@ def scan_window(trades: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def range_quotes(quotes: DataFrame, start: str, end: str) -> DataFrame:
+    """Quote rows of the days in ``[start, end]``, as a string-range filter the scan pushes down."""
+    return quotes.filter((F.col("occur_time") >= _yyyymmdd(start)) & (F.col("occur_time") < _yyyymmdd(end, 1)))
+
+
+def range_fair_prices(prices: DataFrame, start: str, end: str) -> DataFrame:
+    """Valuation rows of the days in ``[start, end]`` (``hold_date`` is ``yyyyMMdd`` text)."""
+    return prices.filter((F.col("hold_date") >= _yyyymmdd(start)) & (F.col("hold_date") < _yyyymmdd(end, 1)))
+
+
 def ledger_event_feed(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG,
                       on_quote_conflict: str = "quarantine") -> DataFrame:
     """The ledger's daily event input, one row per position key, day, code and raw code."""
@@ -71,7 +82,7 @@ def ledger_event_feed(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAU
     et = broadcast_small(t.event_types).select("event_code").dropDuplicates(["event_code"])
     st = broadcast_small(t.security_types).dropDuplicates(["sec_type"])
     described = fills.join(et, "event_code", "inner").join(st, "sec_type", "inner")
-    priced = ev.attach_close(described, ev.daily_quotes(t.quotes, on_quote_conflict))
+    priced = ev.attach_close(described, ev.daily_quotes(range_quotes(t.quotes, start, end), on_quote_conflict))
     valued = ev.value_in_kind(priced)
     keyed = ev.with_position_key(valued, ev.alias_map(t.etf_baskets), cfg)
     seq = ev.sequence_events(keyed)
@@ -153,11 +164,11 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
         *fold.KEY, F.explode(F.sequence(F.greatest(F.col("first_d"), lo), hi)).alias("d")
     )
     opens = opens.join(idx.select(F.col("day_index").cast("int").alias("d"), F.col("biz_date").alias("_day")), "d")
-    cq = carry_quotes(t.quotes, ev.alias_map(t.etf_baskets), on_quote_conflict).select(
+    cq = carry_quotes(range_quotes(t.quotes, start, end), ev.alias_map(t.etf_baskets), on_quote_conflict).select(
         F.col("biz_date").alias("_day"), "exchange", "security", "sec_type", F.col("close_price").alias("p"),
         F.lit(True).alias("has_quote"),
     )
-    fp = val.overlay_prices(val.distinct_fair_prices(t.fair_prices, cfg)).select(
+    fp = val.overlay_prices(val.distinct_fair_prices(range_fair_prices(t.fair_prices, start, end), cfg)).select(
         F.col("biz_date").alias("_day"), "exchange", "security", F.col("fair_price_raw").alias("fp"),
         F.lit(True).alias("has_fp"),
     )
@@ -277,7 +288,7 @@ def daily_ledger_in_ranges(t: Tables, ranges: list[tuple[str, str]], path: str,
             if before is not None:
                 written = spark.read.parquet(path).select(*LEDGER_COLUMNS)
                 opening = written.filter(F.col("biz_date") == F.lit(before))
-        part = daily_ledger(t, start, end, cfg, opening=opening)
+        part = clustered_by_day(daily_ledger(t, start, end, cfg, opening=opening))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("biz_date").parquet(path))
     return spark.read.parquet(path).select(*LEDGER_COLUMNS)

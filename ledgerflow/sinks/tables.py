@@ -17,9 +17,21 @@ from pyspark.sql import functions as F
 from ledgerflow.sources.tables import TARGET_SCHEMAS
 
 
-def write_by_day(df: DataFrame, path: str, day_col: str = "biz_date") -> None:
+def clustered_by_day(df: DataFrame, day_col: str = "biz_date") -> DataFrame:
+    """Rows grouped so that each day is written by one task, as one file.
+
+    For tables with a bounded number of rows per day (ledger, balances), this
+    turns tasks x days small files into one file per day.  Tables where one
+    day can hold a large share of all rows (raw feeds) should be written
+    without it.
+    """
+    return df.repartition(day_col)
+
+
+def write_by_day(df: DataFrame, path: str, day_col: str = "biz_date", cluster: bool = False) -> None:
     """Write a whole table partitioned by day, replacing what was there."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(path)
+    rows = clustered_by_day(df, day_col) if cluster else df
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(path)
 
 
 def read_by_day(spark: SparkSession, path: str, schema, day_col: str = "biz_date") -> DataFrame:
@@ -35,7 +47,7 @@ def _days(start: str, end: str) -> list[str]:
 
 
 def replace_days(df: DataFrame, path: str, start: str, end: str, day_col: str = "biz_date",
-                 days: list[str] | None = None) -> list[str]:
+                 days: list[str] | None = None, cluster: bool = True) -> list[str]:
     """Replace the days ``[start, end]`` (or ``days``) of the table at ``path`` with ``df``.
 
     Returns the days that were cleared because ``df`` has no rows for them.
@@ -44,7 +56,8 @@ def replace_days(df: DataFrame, path: str, start: str, end: str, day_col: str =
     """
     wanted = days if days is not None else _days(start, end)
     rows = df.filter(F.col(day_col).cast("string").isin(*wanted))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
+    out = clustered_by_day(rows, day_col) if cluster else rows
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
     present = {r[0].isoformat() for r in rows.select(day_col).distinct().collect()}
     emptied = [d for d in wanted if d not in present]
     spark = df.sparkSession
