@@ -154,3 +154,33 @@ def balance_reconciliation(ledger: DataFrame, statement_daily: DataFrame) -> Dat
         (F.col("etf_cash") - F.col("s_etf_cash")).cast(MONEY).alias("etf_cash_diff"),
         F.col("qty").alias("ledger_qty"), F.col("s_qty").alias("statement_qty"),
     ).orderBy("biz_date")
+
+
+def position_reconciliation(ledger: DataFrame, statement_holdings: DataFrame, start: str, end: str,
+                            cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per day and security: the main account's ledger holdings against the statement's.
+
+    Quantity, cost and market value are summed per day and security on both
+    sides (the statement's ordinary categories only) and compared with
+    :func:`reconcile`.  Only ledger days are reported, so a day the statement
+    lacks shows the whole ledger position as a difference.  Both sides shrink
+    to one row per day and security before the join.
+    """
+    ours = (
+        ledger.filter(F.col("account") == cfg.main_account)
+        .groupBy("biz_date", "security")
+        .agg(F.sum("qty").alias("qty"), F.sum("cost").alias("cost"), F.sum("market_value").alias("market_value"))
+    )
+    cat = F.col("category")
+    theirs = (
+        statement_holdings.filter(
+            (F.col("account") == cfg.statement_account)
+            & F.col("biz_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+            & cat.isNotNull() & ~cat.isin(*cfg.excluded_categories)
+        )
+        .groupBy("biz_date", "security")
+        .agg(F.sum("qty").alias("qty"), F.sum("cost").alias("cost"), F.sum("market_value").alias("market_value"))
+    )
+    days = ledger.select("biz_date").distinct()
+    both = reconcile(ours, theirs, ["biz_date", "security"], ["qty", "cost", "market_value"], "ledger", "statement")
+    return both.join(days, "biz_date", "left_semi")

@@ -465,6 +465,14 @@ def balance_reconciliation(spark: SparkSession, base_dir: str, start: str | None
     return rec.balance_reconciliation(ledger, _statement_daily(t, start, end))
 
 
+def position_reconciliation(spark: SparkSession, base_dir: str, start: str | None = None,
+                            end: str | None = None) -> DataFrame:
+    """Main-account ledger holdings against the statement's, per day and security (whole calendar by default)."""
+    t = _t(spark, base_dir)
+    start, end = _range(t, start, end)
+    return rec.position_reconciliation(lg.daily_ledger(t, start, end), t.stmt_positions, start, end)
+
+
 def ledger_restart_from_snapshot(spark: SparkSession, base_dir: str, stop_after: str = "2024-06-28") -> DataFrame:
     """The ledger run in two legs, the second seeded from the first leg's last day."""
     t = _t(spark, base_dir)

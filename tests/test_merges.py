@@ -10,9 +10,12 @@ from decimal import Decimal
 
 from pyspark.sql import types as T
 
-from builders import quotes
-from ledgerflow.operators.reconcile import reconcile
+from builders import EVENT_TYPES, SECURITY_TYPES, Log, calendar, quotes, week
+from ledgerflow.config import DEFAULT_CONFIG
+from ledgerflow.operators.reconcile import position_reconciliation, reconcile
 from ledgerflow.plans import jobs
+from ledgerflow.plans import ledger as lg
+from ledgerflow.sources.tables import Tables
 from ledgerflow.sinks.merge import accumulate, update_matched, upsert
 
 KEYS = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
@@ -69,3 +72,23 @@ def test_daily_quotes_quarantines_conflicting_keys(spark, feeds, tmp_path):
     out = jobs.daily_quotes(spark, base, str(q))
     assert {(r.security, r.close_price) for r in out.collect()} == {("600001", Decimal("2")), ("600003", None)}
     assert [r.security for r in spark.read.parquet(str(q)).collect()] == ["600002"]
+
+
+def test_position_reconciliation_is_zero_against_a_matching_statement(spark, feeds):
+    days = week("2024-03-04", 2)
+    log = Log().add(days[0], "005_001_001", 100, 200, -200).add(days[1], "005_002_001", 40, 100, 100)
+    base = feeds(trade_log=log.rows, quotes=quotes({days[0]: 2, days[1]: 2.5}, "510001"),
+                 trading_calendar=calendar(days), event_types=EVENT_TYPES, security_types=SECURITY_TYPES)
+    t = Tables(spark, base)
+    ledger = lg.daily_ledger(t, days[0].isoformat(), days[1].isoformat())
+    acct = DEFAULT_CONFIG.statement_account
+    stmt_schema = t.stmt_positions.schema
+    statement = spark.createDataFrame([
+        (days[0], acct, "510001", "ETF", 100, Decimal("200.00"), Decimal("200.00"), None),
+        (days[1], acct, "510001", "ETF", 60, Decimal("120.00"), Decimal("150.00"), None),
+        (days[1], acct, "510001", "Bond repurchase", 999, Decimal("1.00"), Decimal("1.00"), None),
+    ], stmt_schema)
+    out = position_reconciliation(ledger, statement, days[0].isoformat(), days[1].isoformat()).collect()
+    assert len(out) == 2
+    assert all(r.diff_qty == 0 and r.diff_cost == 0 and r.diff_market_value == 0 for r in out)
+    assert {r.security for r in out} == {"510001"}
