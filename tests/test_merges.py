@@ -43,10 +43,11 @@ def test_upsert_updates_inserts_and_stamps(spark):
 
 def test_accumulate_adds_deltas_reads_null_as_zero_and_inserts(spark):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("m", T.LongType())])
-    target = spark.createDataFrame([("a", 5), ("b", None), ("c", 1)], schema)
-    deltas = spark.createDataFrame([("a", 2), ("a", 3), ("b", 4), ("d", 7)], schema)
+    target = spark.createDataFrame([("a", 5), ("b", None), ("c", 1), (None, 4)], schema)
+    deltas = spark.createDataFrame([("a", 2), ("a", 3), ("b", 4), ("d", 7), (None, 1), (None, 2)], schema)
     out = accumulate(target, deltas, ["k"], ["m"])
-    assert _rows(out) == _rows(spark.createDataFrame([("a", 10), ("b", 4), ("c", 1), ("d", 7)], schema))
+    want = [("a", 10), ("b", 4), ("c", 1), (None, 4), ("d", 7), (None, 3)]
+    assert _rows(out) == _rows(spark.createDataFrame(want, schema))
 
 
 def test_reconcile_finds_planted_differences_and_is_zero_on_itself(spark):
