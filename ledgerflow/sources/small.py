@@ -21,7 +21,8 @@ _fits_seen: dict[int, bool] = {}
 
 def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    key = hash((df.semanticHash(), max_rows))
+    # The files take part in the key, so a table that grew is counted again.
+    key = hash((df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows))
     if key not in _fits_seen:
         _fits_seen[key] = df.limit(max_rows + 1).count() <= max_rows
     return _fits_seen[key]
