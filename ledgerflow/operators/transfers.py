@@ -91,6 +91,41 @@ def load_cash_transfers(target: DataFrame, trades: DataFrame, start: str, end: s
     return update_matched(target, updates, ["biz_date", "account"], ["transfer", "transfer_ytd", "transfer_total"])
 
 
+def cash_transfers_filled_forward(target: DataFrame, trades: DataFrame) -> DataFrame:
+    """Transfer totals on every target row, carried forward from the last day with a transfer.
+
+    ``transfer`` is the day's net (0 without a transfer row); ``transfer_total``
+    is the all-time total as of the day, history before the target's first
+    day included; ``transfer_ytd`` is the same within the day's calendar year
+    (0 before the year's first transfer).  This is an as-of lookup written as
+    a union and ``last(..., ignorenulls)`` windows per account, so it never
+    pairs rows: each account's partition holds its daily rows and its target
+    days, one row per account and day at most.
+    """
+    totals = transfers_with_totals(trades).select(
+        "account", "biz_date", "transfer", "transfer_ytd", "transfer_total", F.lit(0).alias("_order"))
+    wanted = target.select("account", "biz_date", F.lit(1).alias("_order"))
+    both = totals.unionByName(wanted, allowMissingColumns=True)
+    # On a day with a transfer, its totals row sorts before the target row.
+    w = Window.partitionBy("account").orderBy("biz_date", "_order").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    carried = both.select(
+        "account", "biz_date", "_order",
+        F.last(F.when(F.col("_order") == 0, F.col("biz_date")), ignorenulls=True).over(w).alias("_last_day"),
+        F.last("transfer", ignorenulls=True).over(w).alias("_transfer"),
+        F.last("transfer_ytd", ignorenulls=True).over(w).alias("_ytd"),
+        F.last("transfer_total", ignorenulls=True).over(w).alias("_total"),
+    ).filter(F.col("_order") == 1)
+    same_day = F.coalesce(F.col("_last_day") == F.col("biz_date"), F.lit(False))
+    same_year = F.coalesce(F.year("_last_day") == F.year("biz_date"), F.lit(False))
+    return carried.select(
+        "biz_date", "account",
+        F.when(same_day, F.col("_transfer")).otherwise(F.lit(0)).cast(MONEY_SUM).alias("transfer"),
+        F.when(same_year, F.col("_ytd")).otherwise(F.lit(0)).cast(MONEY_SUM).alias("transfer_ytd"),
+        F.coalesce(F.col("_total"), F.lit(0)).cast(MONEY_SUM).alias("transfer_total"),
+    )
+
+
 def cash_transfer_written_counts(trades: DataFrame, target: DataFrame, start: str, end: str) -> DataFrame:
     """Per day, the number of target rows the load sets."""
     updates = cash_transfer_updates(trades, start, end).select("biz_date", "account")
