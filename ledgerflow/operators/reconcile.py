@@ -84,17 +84,22 @@ def ledger_daily_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def add_financing(ledger: DataFrame, fin: DataFrame) -> DataFrame:
+def add_financing(ledger: DataFrame, fin: DataFrame, corrected: bool = False) -> DataFrame:
     """Ledger P&L per day plus the financing P&L, added once per ledger row.
 
-    A day without financing P&L has NULL ``total_pnl``.  Financing has one
-    row per day, so it is joined to the ledger's daily totals, not to its rows.
+    A day without financing P&L has NULL ``total_pnl``.  ``corrected`` adds the
+    financing P&L once per day and reads a missing one as 0.  Financing has
+    one row per day, so it is joined to the ledger's daily totals, not to its
+    rows.
     """
     totals = ledger.groupBy("biz_date").agg(
         F.sum("pnl").cast(MONEY).alias("ledger_pnl"), F.count(F.lit(1)).alias("n_rows")
     )
     j = totals.join(fin, "biz_date", "left")
-    total = F.col("ledger_pnl") + F.col("fin_pnl") * F.col("n_rows").cast("decimal(20,0)")
+    if corrected:
+        total = F.col("ledger_pnl") + F.coalesce(F.col("fin_pnl"), F.lit(0))
+    else:
+        total = F.col("ledger_pnl") + F.col("fin_pnl") * F.col("n_rows").cast("decimal(20,0)")
     return j.select("biz_date", "ledger_pnl", "fin_pnl", "n_rows", total.cast(MONEY).alias("total_pnl"))
 
 
@@ -119,10 +124,11 @@ def reconcile(left: DataFrame, right: DataFrame, keys: list[str], measures: list
     return j.select(*cols)
 
 
-def pnl_reconciliation(ledger: DataFrame, fin: DataFrame, statement: DataFrame) -> DataFrame:
+def pnl_reconciliation(ledger: DataFrame, fin: DataFrame, statement: DataFrame,
+                       corrected: bool = False) -> DataFrame:
     """Ledger (plus financing) against the statement, day by day: both sides and the differences."""
     totals = ledger_daily_totals(ledger).join(
-        add_financing(ledger, fin).select("biz_date", "total_pnl"), "biz_date", "left"
+        add_financing(ledger, fin, corrected).select("biz_date", "total_pnl"), "biz_date", "left"
     )
     ours = totals.select(
         "biz_date", "spread", "non_spread", F.col("unrealized_change").alias("unrealized"), "fee",

@@ -92,21 +92,38 @@ def statement_daily(positions_daily: DataFrame, cash_daily: DataFrame) -> DataFr
     return positions_daily.join(cash_daily, "biz_date", "full").select(*STATEMENT_DAILY_COLUMNS)
 
 
-def statement_pnl(daily: DataFrame) -> DataFrame:
-    """Statement P&L per day; NULLs propagate and the first day's change is its whole value.
+def statement_pnl(daily: DataFrame, corrected: bool = False, start: str | None = None) -> DataFrame:
+    """Statement P&L per day.
+
+    By default NULLs propagate: a day missing from one side has NULL P&L, a
+    NULL market value makes the next day's change NULL, and the first day's
+    change is its whole market value.  ``corrected`` counts a missing side as
+    0 (market value as its last known value), and with ``start`` the change
+    of the first day is taken against the day before it: ``daily`` then
+    carries earlier days, which are dropped after the change is computed.
 
     ``daily`` has one row per day, so the window without a partition key
     orders a few hundred rows per year in one task.
     """
     w = Window.orderBy("biz_date")
+    rows = daily
+    if corrected:
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = daily.select(
+            "biz_date", *[_z(c).alias(c) for c in ["spread", "sub_red_diff", "cash_diff", "refund", "fee", "repo"]],
+            F.last("market_value", ignorenulls=True).over(upto).alias("market_value"),
+        )
     non_spread = F.col("cash_diff") + F.col("refund") - F.col("fee") + F.col("sub_red_diff")
     change = F.col("market_value") - F.lag("market_value", 1, 0).over(w)
-    out = daily.select(
+    out = rows.select(
         "biz_date", "spread", non_spread.cast(MONEY_SUM).alias("non_spread"), "repo", "fee",
         change.cast(MONEY_SUM).alias("unrealized_change"),
     )
     pnl = F.col("spread") + F.col("non_spread") + F.col("repo") + F.col("unrealized_change")
-    return out.withColumn("pnl", pnl.cast(MONEY_SUM))
+    out = out.withColumn("pnl", pnl.cast(MONEY_SUM))
+    if start is not None:
+        out = out.filter(F.col("biz_date") >= lit_date(start))
+    return out
 
 
 def financing_pnl(financing: DataFrame, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:

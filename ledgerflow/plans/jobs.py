@@ -33,6 +33,8 @@ from ledgerflow.sources.tables import TARGET_SCHEMAS, Tables
 YEAR_START, YEAR_END = "2024-01-01", "2024-12-31"
 LOAD_START, LOAD_END = "2024-06-01", "2025-02-28"
 RERUN_START, RERUN_END = "2024-12-01", "2024-12-31"
+# Earliest day a statement history is read from (the statement is day-level).
+HISTORY_START = "1900-01-01"
 LOADED_AT = "2025-03-01 18:00:00"
 
 
@@ -456,6 +458,25 @@ def pnl_reconciliation(spark: SparkSession, base_dir: str, start: str | None = N
     return rec.pnl_reconciliation(ledger, fin, statement)
 
 
+def pnl_reconciliation_corrected(spark: SparkSession, base_dir: str, start: str | None = None,
+                                 end: str | None = None) -> DataFrame:
+    """The P&L reconciliation with the opt-in corrections on both sides.
+
+    The ledger runs with the corrected booking rules; financing P&L is added
+    once per day with a missing day as 0; the statement counts a missing side
+    as 0, carries its last known market value, and measures the first day's
+    change against the statement day before the range.
+    """
+    t = _t(spark, base_dir)
+    start, end = _range(t, start, end)
+    cfg = DEFAULT_CONFIG.with_(semantics="corrected")
+    ledger = lg.daily_ledger(t, start, end, cfg)
+    fin = stm.financing_pnl(t.financing, start, end)
+    history = _statement_daily(t, HISTORY_START, end)
+    statement = stm.statement_pnl(history, corrected=True, start=start)
+    return rec.pnl_reconciliation(ledger, fin, statement, corrected=True)
+
+
 def balance_reconciliation(spark: SparkSession, base_dir: str, start: str | None = None,
                            end: str | None = None) -> DataFrame:
     """Daily ledger totals less the statement's, on ledger days (whole calendar by default)."""

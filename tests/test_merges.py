@@ -93,3 +93,28 @@ def test_position_reconciliation_is_zero_against_a_matching_statement(spark, fee
     assert len(out) == 2
     assert all(r.diff_qty == 0 and r.diff_cost == 0 and r.diff_market_value == 0 for r in out)
     assert {r.security for r in out} == {"510001"}
+
+
+def test_statement_pnl_corrected_fills_gaps_and_reads_the_day_before(spark):
+    from ledgerflow.operators.statement import STATEMENT_DAILY_COLUMNS, statement_pnl
+
+    money2 = T.DecimalType(28, 2)
+    schema = T.StructType([T.StructField("biz_date", T.DateType()), T.StructField("qty", T.LongType())]
+                          + [T.StructField(c, money2) for c in STATEMENT_DAILY_COLUMNS[2:]])
+    d = [dt.date(2024, 3, 1), dt.date(2024, 3, 4), dt.date(2024, 3, 5), dt.date(2024, 3, 6)]
+
+    def row(day, mv, cash):
+        z = Decimal("0.00")
+        pos = (1, z, mv, Decimal("1.00")) if mv is not None else (None, None, None, None)
+        buckets = (z, z, z, z, Decimal("2.00"), z) if cash else (None,) * 6
+        return (day, *pos, *buckets)
+
+    daily = spark.createDataFrame([row(d[0], Decimal("100.00"), True), row(d[1], Decimal("110.00"), True),
+                                   row(d[2], None, True), row(d[3], Decimal("130.00"), False)], schema)
+    classic = {r.biz_date: r for r in statement_pnl(daily.filter(daily.biz_date >= d[1])).collect()}
+    assert classic[d[1]].unrealized_change == Decimal("110") and classic[d[3]].pnl is None
+    fixed = {r.biz_date: r for r in statement_pnl(daily, corrected=True, start=d[1].isoformat()).collect()}
+    assert set(fixed) == set(d[1:])
+    assert fixed[d[1]].unrealized_change == Decimal("10")
+    assert fixed[d[2]].unrealized_change == 0 and fixed[d[2]].pnl == Decimal("-2")
+    assert fixed[d[3]].unrealized_change == Decimal("20") and fixed[d[3]].pnl == Decimal("21")
