@@ -97,9 +97,14 @@ def upsert_derivative_positions(target: DataFrame, derivatives_normal: DataFrame
 
 def upsert_spot_positions(target: DataFrame, spot_normal: DataFrame, loaded_at,
                           cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Upsert normalised spot rows on four keys; matched rows keep their class and turn long."""
+    """Upsert normalised spot rows on four keys; matched rows keep their class and turn long.
+
+    With the corrected rules the match uses all six keys, so a spot row can
+    no longer overwrite a derivative row of the same holder and security.
+    """
     src = spot_normal.select(*NORMAL_COLUMNS).distinct()
-    return upsert(target, src, SPOT_KEYS, UPDATED, stamps(loaded_at, cfg), on_match={"side": "L"})
+    keys = DERIVATIVE_KEYS if cfg.corrected else SPOT_KEYS
+    return upsert(target, src, keys, UPDATED, stamps(loaded_at, cfg), on_match={"side": "L"})
 
 
 def empty_positions(spark) -> DataFrame:

@@ -118,3 +118,18 @@ def test_statement_pnl_corrected_fills_gaps_and_reads_the_day_before(spark):
     assert fixed[d[1]].unrealized_change == Decimal("10")
     assert fixed[d[2]].unrealized_change == 0 and fixed[d[2]].pnl == Decimal("-2")
     assert fixed[d[3]].unrealized_change == Decimal("20") and fixed[d[3]].pnl == Decimal("21")
+
+
+def test_spot_merge_matches_six_keys_only_when_corrected(spark):
+    from ledgerflow.operators.positions import NORMAL_COLUMNS, empty_positions, upsert_spot_positions
+
+    day = dt.date(2024, 3, 4)
+    target = empty_positions(spark).unionByName(spark.createDataFrame(
+        [(day, "H1", "S1", "XSHG", "OPT_F", "S", "GW", 5, 5, 0, "option", "GW", dt.datetime(2024, 3, 4, 18))],
+        empty_positions(spark).schema))
+    normal_schema = T.StructType([f for f in target.schema.fields if f.name in NORMAL_COLUMNS])
+    spot = spark.createDataFrame([(day, "H1", "S1", "XSHG", "SPT_S", "L", 100, 100, 0, "stock")], normal_schema)
+    classic = upsert_spot_positions(target, spot, "2025-03-01 18:00:00").collect()
+    assert [(r.asset_class, r.side, r.qty) for r in classic] == [("OPT_F", "L", 100)]
+    fixed = upsert_spot_positions(target, spot, "2025-03-01 18:00:00", DEFAULT_CONFIG.with_(semantics="corrected"))
+    assert sorted((r.asset_class, r.side, r.qty) for r in fixed.collect()) == [("OPT_F", "S", 5), ("SPT_S", "L", 100)]
