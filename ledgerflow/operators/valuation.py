@@ -53,6 +53,43 @@ def basket_volumes(trades: DataFrame, calendar: DataFrame, event_types: DataFram
                         "security").agg(F.sum("qty").alias("qty"))
 
 
+def basket_volumes_from_fills(fills: DataFrame, calendar: DataFrame, event_types: DataFrame,
+                              cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`basket_volumes` taken from the ledger's aggregated fills instead of raw trade rows.
+
+    Under the established booking rules an in-kind move books on its own
+    trading day, and the fills are grouped by booking day, raw account, code,
+    exchange, security and type, so each fill of the main account is exactly
+    one volume group with its trade day as booking day.  Reusing them lets
+    the ledger read and aggregate the trade log once for both its events and
+    its basket cash.  (Corrected rules move closed-day bookings, so they
+    need :func:`basket_volumes`.)
+    """
+    days = day_table(calendar, cfg.calendar_code).filter(F.col("is_trading"))
+    idx = index_to_date(days)
+    lag = None
+    for ex, n in cfg.cash_diff_lag:
+        lag = F.when(F.col("exchange") == ex, F.lit(n)) if lag is None else lag.when(F.col("exchange") == ex, F.lit(n))
+    rows = (
+        fills.filter(
+            (F.col("account") == cfg.main_account)
+            & F.col("event_code").isin(*codes.IN_KIND_CODES)
+            & F.col("sec_type").isin(*cfg.fund_types)
+        )
+        .join(broadcast_small(event_types).select("event_code").dropDuplicates(["event_code"]), "event_code",
+              "left_semi")
+        .select(F.col("booking_date").alias("trade_date"), "account", "event_code", "exchange", "sec_type",
+                "security", "qty")
+        .join(days.select(F.col("cal_date").alias("trade_date"), F.col("day_index").alias("_t_idx")),
+              "trade_date", "inner")
+        .withColumn("_b_idx", (F.col("_t_idx") + lag).cast("bigint"))
+        .join(idx.select(F.col("day_index").alias("_b_idx"), F.col("biz_date").alias("booking_date")),
+              "_b_idx", "inner")
+    )
+    return rows.select("booking_date", "trade_date", "account", "event_code", "exchange", "sec_type", "security",
+                       "qty")
+
+
 def basket_cash(volumes: DataFrame, baskets: DataFrame) -> DataFrame:
     """Cash difference per booking day and listed fund implied by the basket.
 

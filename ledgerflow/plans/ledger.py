@@ -27,6 +27,7 @@ from ledgerflow.operators import events as ev
 from ledgerflow.operators import fold
 from ledgerflow.operators import valuation as val
 from ledgerflow.sources.days import day_table, index_to_date
+from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sinks.tables import clustered_by_day
 from ledgerflow.sources.tables import Tables
 from ledgerflow.sources.small import broadcast_small
@@ -71,14 +72,30 @@ def range_fair_prices(prices: DataFrame, start: str, end: str) -> DataFrame:
     return prices.filter((F.col("hold_date") >= _yyyymmdd(start)) & (F.col("hold_date") < _yyyymmdd(end, 1)))
 
 
-def ledger_event_feed(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG,
-                      on_quote_conflict: str = "quarantine") -> DataFrame:
-    """The ledger's daily event input, one row per position key, day, code and raw code."""
+def booked_fills(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """In-scope fills aggregated per booking day and raw codes, from the lookback before ``start`` to ``end``.
+
+    The days before ``start`` feed the basket cash of the range's first days;
+    the events keep only the range.  One scan and one map-side-combined
+    aggregation serve both.
+    """
     trades = scan_window(t.trade_log, start, end)
+    first = F.date_sub(F.to_date(F.lit(start)), LOOKBACK_DAYS)
     booked = ev.booked_rows(trades, t.trading_calendar, cfg).filter(
-        F.col("booking_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+        F.col("booking_date").between(first, F.to_date(F.lit(end)))
     )
-    fills = ev.aggregate_fills(booked)
+    return ev.aggregate_fills(booked)
+
+
+def ledger_event_feed(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG,
+                      on_quote_conflict: str = "quarantine", fills: DataFrame | None = None) -> DataFrame:
+    """The ledger's daily event input, one row per position key, day, code and raw code.
+
+    ``fills`` are the booked fills of :func:`booked_fills` when the caller
+    already has them.
+    """
+    fills = booked_fills(t, start, end, cfg) if fills is None else fills
+    fills = fills.filter(F.col("booking_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
     et = broadcast_small(t.event_types).select("event_code").dropDuplicates(["event_code"])
     st = broadcast_small(t.security_types).dropDuplicates(["sec_type"])
     described = fills.join(et, "event_code", "inner").join(st, "sec_type", "inner")
@@ -125,7 +142,13 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
     by_date = idx.select(F.col("biz_date").alias("_day"), F.col("day_index").cast("int").alias("d"))
     lo, hi = range_indexes(t, start, end, cfg)
 
-    feed = ledger_event_feed(t, start, end, cfg, on_quote_conflict)
+    ensure_checkpoint_dir(t.spark)
+    # One scan and one aggregation of the trade log serve both the events and
+    # the basket cash.  The aggregated fills (one row per booking day and raw
+    # codes) are written to the checkpoint folder, so neither branch, nor a
+    # retry after a lost executor, reads the trade log again.
+    fills = booked_fills(t, start, end, cfg).checkpoint()
+    feed = ledger_event_feed(t, start, end, cfg, on_quote_conflict, fills=fills)
     if event_codes is not None:
         feed = feed.filter(F.col("event_code").isin(*event_codes))
     events = feed.join(by_date, feed["booking_date"] == by_date["_day"], "inner").select(
@@ -136,8 +159,11 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
         F.col("sec_type_name").alias("name"),
     )
 
-    trades = scan_window(t.trade_log, start, end)
-    basket = val.basket_cash(val.basket_volumes(trades, t.trading_calendar, t.event_types, cfg), t.etf_baskets)
+    if cfg.corrected:
+        volumes = val.basket_volumes(scan_window(t.trade_log, start, end), t.trading_calendar, t.event_types, cfg)
+    else:
+        volumes = val.basket_volumes_from_fills(fills, t.trading_calendar, t.event_types, cfg)
+    basket = val.basket_cash(volumes, t.etf_baskets)
     basket = basket.join(by_date, basket["booking_date"] == by_date["_day"], "inner").filter(
         F.col("d").between(lo, hi)
     ).select(
@@ -154,12 +180,12 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
         )
         parts.append(snap)
 
+    # The known steps are written once: the first-day lookup below and the
+    # fold both read them instead of planning the event pipeline twice.
+    known = _as_steps(parts).checkpoint()
+
     # Opening steps: every trading day from the key's first step to the end of the range.
-    firsts = None
-    for p in parts:
-        k = p.select(*fold.KEY, "d")
-        firsts = k if firsts is None else firsts.unionByName(k)
-    firsts = firsts.groupBy(*fold.KEY).agg(F.min("d").alias("first_d"))
+    firsts = known.groupBy(*fold.KEY).agg(F.min("d").alias("first_d"))
     opens = firsts.select(
         *fold.KEY, F.explode(F.sequence(F.greatest(F.col("first_d"), lo), hi)).alias("d")
     )
@@ -180,8 +206,11 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
     opens = (
         opens.select(*fold.KEY, "d", F.lit(fold.OPEN).alias("kind"), "p", "has_quote", "fp", "has_fp")
     )
-    parts.append(opens)
+    return known.unionByName(_as_steps([opens]))
+
 
+def _as_steps(parts: list[DataFrame]) -> DataFrame:
+    """The union of step parts, each with every step field (NULL where a part has none)."""
     steps = None
     for p in parts:
         full = p.select(*fold.KEY, *[
