@@ -38,6 +38,9 @@ def build_session(app: str = "ledgerflow", cores: int | str = "*", shuffle_parti
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Ledger runs checkpoint small intermediate tables; remove them once
+        # nothing refers to them any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for k, v in {**JOB_SETTINGS, **(extra or {})}.items():
         builder = builder.config(k, v)
