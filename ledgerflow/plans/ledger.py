@@ -184,8 +184,11 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
     # fold both read them instead of planning the event pipeline twice.
     known = _as_steps(parts).checkpoint()
 
-    # Opening steps: every trading day from the key's first step to the end of the range.
-    firsts = known.groupBy(*fold.KEY).agg(F.min("d").alias("first_d"))
+    # Opening steps: every trading day from the key's first step to the end of
+    # the range.  A snapshot row with zero quantity can never be carried, so
+    # it does not start them; it stays in the array for the day-over-day change.
+    starts = known.filter((F.col("kind") != fold.SNAPSHOT) | F.coalesce(F.col("s_qty") != 0, F.lit(False)))
+    firsts = starts.groupBy(*fold.KEY).agg(F.min("d").alias("first_d"))
     opens = firsts.select(
         *fold.KEY, F.explode(F.sequence(F.greatest(F.col("first_d"), lo), hi)).alias("d")
     )
@@ -286,28 +289,43 @@ def rerun_days(t: Tables, path: str, start: str, end: str, cfg: LedgerConfig = D
     return replace_days(spark.read.parquet(staged).select(*LEDGER_COLUMNS), path, start, end)
 
 
-def year_ranges(start: str, end: str) -> list[tuple[str, str]]:
-    """``[start, end]`` cut at each 1 January into calendar-year ranges."""
+def period_ranges(start: str, end: str, months: int = 12) -> list[tuple[str, str]]:
+    """``[start, end]`` cut into calendar periods of ``months`` months (12: years, 3: quarters).
+
+    Periods are aligned to 1 January, so quarters are calendar quarters.
+    """
     if start > end:
         raise ValueError(f"reversed date range {start} > {end}")
+    if months < 1 or 12 % months:
+        raise ValueError(f"months must divide 12, got {months}")
     a, b = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     out = []
     while a <= b:
-        last = min(dt.date(a.year, 12, 31), b)
+        first_month = (a.month - 1) // months * months + 1
+        nxt = first_month + months
+        following = dt.date(a.year + 1, 1, 1) if nxt > 12 else dt.date(a.year, nxt, 1)
+        last = min(following - dt.timedelta(days=1), b)
         out.append((a.isoformat(), last.isoformat()))
-        a = dt.date(a.year + 1, 1, 1)
+        a = following
     return out
 
 
+def year_ranges(start: str, end: str) -> list[tuple[str, str]]:
+    """``[start, end]`` cut at each 1 January into calendar-year ranges."""
+    return period_ranges(start, end, 12)
+
+
 def daily_ledger_in_ranges(t: Tables, ranges: list[tuple[str, str]], path: str,
                            cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """The ledger over consecutive ranges, written by day to ``path`` one range at a time.
 
     Each range after the first is seeded from the rows already written for
     the trading day before it, so the table equals one run over the union.
-    Running a long history a year at a time bounds each position's step
-    array by one year of days, and the written table cuts the lineage
-    between ranges: a lost executor recomputes at most the range in flight.
+    Running a long history a year (or a quarter, see :func:`period_ranges`)
+    at a time bounds each position's step array by one period of days, keeps
+    positions closed in earlier periods out of later ones, and the written
+    table cuts the lineage between ranges: a lost executor recomputes at most
+    the range in flight.
     """
     spark = t.spark
     for i, (start, end) in enumerate(ranges):

@@ -209,3 +209,8 @@ def test_year_ranges():
         ("2023-11-01", "2023-12-31"), ("2024-01-01", "2024-12-31"), ("2025-01-01", "2025-02-28")]
     with pytest.raises(ValueError):
         lg.year_ranges("2024-02-01", "2024-01-01")
+    assert lg.period_ranges("2024-02-15", "2024-11-03", 3) == [
+        ("2024-02-15", "2024-03-31"), ("2024-04-01", "2024-06-30"), ("2024-07-01", "2024-09-30"),
+        ("2024-10-01", "2024-11-03")]
+    with pytest.raises(ValueError):
+        lg.period_ranges("2024-01-01", "2024-12-31", 5)
