@@ -519,16 +519,23 @@ def ledger_rerun_days(spark: SparkSession, base_dir: str, rerun_from: str = RERU
     return spark.read.parquet(path).select(*lg.LEDGER_COLUMNS)
 
 
-def ledger_run_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run log of the ledger job: one row per trading day with the rows written."""
+def ledger_run_audit(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Run log of the ledger job: one row per trading day with the ledger rows written that day.
+
+    The ledger is written by day to ``table`` (default: a fresh folder under
+    the checkpoint folder) and the counts are read from what was written, so
+    the log reports rows that reached storage.
+    """
     t = _t(spark, base_dir)
     start, end = _span(t)
     log_path = scratch_dir(spark, "run_log")
+    table = table or scratch_dir(spark, "ledger")
 
     def body():
-        ledger = lg.daily_ledger(t, start, end)
+        sinks.write_by_day(lg.daily_ledger(t, start, end), table, cluster=True)
+        written = spark.read.parquet(table)
         days = cal.trading_day_index(t.trading_calendar, DEFAULT_CONFIG.calendar_code, start, end)
-        counts = ledger.groupBy("biz_date").agg(F.count(F.lit(1)).alias("row_count"))
+        counts = written.groupBy("biz_date").agg(F.count(F.lit(1)).alias("row_count"))
         return sinks.run_audit(days, counts, "daily_ledger")
 
     sinks.run_logged(spark, "daily_ledger", log_path, body, day=start)
