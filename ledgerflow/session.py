@@ -7,7 +7,6 @@ job relies on are checked.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,11 +50,10 @@ def build_session(app: str = "ledgerflow", cores: int | str = "*", shuffle_parti
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one only when none is set.
+    """Return the session's checkpoint folder, creating a scratch one only for local sessions.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    given.  Local sessions without it get a fresh folder under the system
-    temporary directory.
+    On a cluster ``spark.checkpoint.dir`` must name storage that every executor
+    shares; it is used as given, and a cluster session without it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -64,6 +62,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="ledgerflow-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -71,18 +72,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A folder for staged tables under the session's shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local = base[len("file:"):] if base.startswith("file:") else base
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+    """A fresh path for staged tables under the session's shared checkpoint folder; Spark creates it."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def apply_job_settings(spark: SparkSession) -> None:
     for k, v in JOB_SETTINGS.items():
-        try:
+        if spark.conf.isModifiable(k):
             spark.conf.set(k, v)
-        except Exception:
-            pass
