@@ -43,13 +43,14 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Replace secrets in texts by a mark; the other documents stay as they are."""
     ledger = staged(secrets.scan_unseen(docs), "secret_ledger")
     found = ledger.where(F.size("findings") > 0).select(F.col("content").alias("__content"), F.lit(True).alias("__found"))
-    marked = docs.withColumn("__content", secrets.content_id(F.col("text"))).join(found, "__content", "left")
-    text = F.when(F.col("__found"), secrets.redact(F.col("text"))).otherwise(F.col("text"))
-    changed = {"text": text}
+    marked = (
+        docs.withColumn("__content", secrets.content_id(F.col("text"))).join(found, "__content", "left")
+        .withColumn("__text", F.when(F.col("__found"), F.col("text")))
+    )
+    changed = {"text": F.coalesce("__text", "text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("__found"), F.length(text)).otherwise(F.col("n_chars")).cast(
-            docs.schema["n_chars"].dataType)
-    return marked.withColumns(changed).select(*docs.columns)
+        changed["n_chars"] = F.coalesce(F.length("__text").cast(docs.schema["n_chars"].dataType), "n_chars")
+    return secrets.redact(marked, "__text").withColumns(changed).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

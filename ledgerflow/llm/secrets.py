@@ -106,14 +106,15 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
     return found.select("content", F.lit(rules_version).alias("rules_version"), "findings")
 
 
-def redact(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The text with every finding replaced by ``MARK``; null stays null."""
-    for rule in rules:
+def redact(rows: DataFrame, column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows with every finding in a text column replaced by ``MARK``; null stays null."""
+    for rule in rules:  # a projection each: nested into one, the expressions would multiply
+        text = F.col(column)
         matches, fits, around = _cuts(text, rule)
         left = F.zip_with(matches, fits, lambda match, fit: F.when(fit, F.lit(MARK)).otherwise(match))
-        text = F.when(F.exists(fits, lambda x: x), F.concat_ws(
-            "", F.zip_with(around, left, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))))).otherwise(text)
-    return text
+        marked = F.array_join(F.zip_with(around, left, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+        rows = rows.withColumn(column, F.when(F.exists(fits, lambda x: x), marked).otherwise(text))
+    return rows
 
 
 def _of_kinds(findings: str, kinds: list[str]) -> Column:
