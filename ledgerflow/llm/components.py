@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.staging import staged
 
 
-def _signature(links: DataFrame) -> tuple:
-    return tuple(links.select(F.count("*"), F.expr("bit_xor(xxhash64(node, root))")).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one root, and no root has one of its own."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("up")),
+                                          F.struct(F.col("root").alias("id"), F.lit(0).alias("up")))).alias("end"))
+    seen = ends.groupBy("end.id").agg(F.sum("end.up").alias("roots"), F.min("end.up").alias("lowest"))
+    return seen.where("roots > 1 or (roots = 1 and lowest = 0)").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,14 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     every node's larger, then its smaller neighbours to its smallest one; the
     neighbour minima are aggregated before they are shuffled, so a node with
     very many links does not gather them in one task.  Rounds grow with the
-    logarithm of a component's size and stop when nothing changes.
+    logarithm of a component's size and stop when every id has one root.
     """
     current = staged(
         links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(),
         "links",
     )
-    before = _signature(current)
-    while before[0]:
+    while not _settled(current):
         both = current.unionAll(current.select(F.col("root").alias("node"), F.col("node").alias("root")))
         lowest = both.groupBy("node").agg(F.min("root").alias("low")).select(
             "node", F.least("node", "low").alias("low"))
@@ -40,8 +43,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         hop = up.join(parent, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         current = staged(
             hop.unionAll(parent.select("node", F.col("low").alias("root"))).where("node <> root").distinct(), "links")
-        after = _signature(current)
-        if after == before:
-            break
-        before = after
     return current
