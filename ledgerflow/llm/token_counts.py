@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerflow.llm.staging import staged
+
 #: The vocabulary's file in a folder of tokenizers.
 VOCABULARY = "byte_bpe_50k.json"
 # The split rule of byte-level vocabularies of this family.
@@ -85,10 +87,10 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
     table = spark.sparkContext.broadcast(dict(zip(frequent, _pieces(_counter(vocabulary), frequent), strict=True)))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text the tokens of shared pre-tokens (a null word), and the frequency of every other one."""
+        """For each text its size and the tokens of shared pre-tokens, and the frequency of every other one."""
         known, special = table.value, _special(shared.value)
         for batch in batches:
-            at, words, times = [], [], []
+            at, words, times, sizes = [], [], [], []
             for i, text in enumerate(batch.column(2)):
                 counts, total = _frequencies(text.as_py(), special)
                 for word, n in counts.items():
@@ -96,15 +98,17 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
                         at.append(i)
                         words.append(word)
                         times.append(n)
+                        sizes.append(None)
                     else:
                         total += n * pieces
                 at.append(i)
                 words.append(None)
                 times.append(total)
+                sizes.append(len(text.as_buffer()))
             rows = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(words, pa.string()),
-                 pa.array(times, pa.int64())], ["doc_id", "text_id", "word", "times"])
+                 pa.array(times, pa.int64()), pa.array(sizes, pa.int64())], ["doc_id", "text_id", "word", "times", "n_bytes"])
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _counter(shared.value)
@@ -112,19 +116,17 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
             yield pa.array(_pieces(tokenizer, words.to_pylist()), pa.int64())
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    tallied = texts.mapInArrow(tally, f"doc_id {kind}, text_id long, word string, times long")
+    tallied = staged(
+        texts.mapInArrow(tally, f"doc_id {kind}, text_id long, word string, times long, n_bytes long"), "pre_tokens")
     rare = tallied.where("word is not null")
     pieces = rare.select("word").distinct().select("word", F.arrow_udf(measure, "long")("word").alias("pieces"))
-    parts = rare.join(pieces, "word").select("doc_id", "text_id", (F.col("times") * F.col("pieces")).alias("n"), F.lit(0).alias("copy"))
-    parts = parts.unionAll(tallied.where("word is null").select("doc_id", "text_id", "times", F.lit(1)))
-    sizes = texts.groupBy("doc_id", "text_id").agg(F.first(F.octet_length("text")).cast("long").alias("n_bytes"))
-    # Equal rows were summed together: share the sum out and give each its row.
-    sums = parts.groupBy("doc_id", "text_id").agg(F.sum("n").alias("n"), F.sum("copy").cast("int").alias("copies"))
-    return (
-        sums.join(sizes, sums.doc_id.eqNullSafe(sizes.doc_id) & (sums.text_id == sizes.text_id))
-        .select(sums.doc_id, "n_bytes", F.expr("n div copies").alias("n_tokens"), F.explode(F.expr("array_repeat(0, copies)")))
-        .drop("col")
-    )
+    parts = rare.join(pieces, "word").select(
+        "doc_id", "text_id", (F.col("times") * F.col("pieces")).alias("times"), "n_bytes")
+    # Equal rows are summed together: share the sum out and give each its row.
+    sums = parts.unionAll(tallied.where("word is null").drop("word")).groupBy("doc_id", "text_id").agg(
+        F.sum("times").alias("times"), F.max("n_bytes").alias("n_bytes"), F.count("n_bytes").cast("int").alias("copies"))
+    return sums.select("doc_id", "n_bytes", F.expr("times div copies").alias("n_tokens"),
+                       F.explode(F.expr("array_repeat(0, copies)"))).drop("col")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
