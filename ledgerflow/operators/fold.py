@@ -203,26 +203,26 @@ def merge_sql(cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
         f"CASE WHEN {code} IN ({_sql_in(codes.SHARE_OUT_CODES)}) THEN -{_z('x.q')}"
         f" WHEN {code} IN ({_sql_in(codes.SHARE_IN_CODES)}) THEN {_z('x.q')} ELSE 0 END"
     )
-    d_xjce = f"CASE WHEN {code} = '005_001_011' THEN -{za} WHEN {code} = '005_002_011' THEN {za} ELSE 0 END"
-    d_xjfh = f"CASE WHEN {code} = '005_001_012' THEN -{za} WHEN {code} = '005_002_012' THEN {za} ELSE 0 END"
-    d_xjtd = (
+    add_difference = f"CASE WHEN {code} = '005_001_011' THEN -{za} WHEN {code} = '005_002_011' THEN {za} ELSE 0 END"
+    add_refund = f"CASE WHEN {code} = '005_001_012' THEN -{za} WHEN {code} = '005_002_012' THEN {za} ELSE 0 END"
+    add_substitution = (
         f"CASE WHEN {code} IN ({_sql_in(codes.CASH_SUBST_OUT)}) THEN -{za}"
         f" WHEN {code} IN ({_sql_in(codes.CASH_SUBST_IN)}) THEN {za} ELSE 0 END"
     )
-    d_ir = f"CASE WHEN {code} = '{codes.DIVIDEND}' THEN x.a ELSE 0 END"
+    add_dividend = f"CASE WHEN {code} = '{codes.DIVIDEND}' THEN x.a ELSE 0 END"
     leg_qty = f"({_z('st.qty')} + {leg_q})"
     leg = dict(same)
     leg.update(
         has_row="true", qty=leg_qty,
-        cash_diff_settled=f"{_z('st.cash_diff_settled')} + {d_xjce}",
-        cash_refund=f"{_z('st.cash_refund')} + {d_xjfh}",
-        cash_subst=f"{_z('st.cash_subst')} + {d_xjtd}",
+        cash_diff_settled=f"{_z('st.cash_diff_settled')} + {add_difference}",
+        cash_refund=f"{_z('st.cash_refund')} + {add_refund}",
+        cash_subst=f"{_z('st.cash_subst')} + {add_substitution}",
         fee=f"{_z('st.fee')} + x.f",
     )
     if corrected:
         leg.update(mv=f"CASE WHEN st.close IS NOT NULL THEN st.close * CAST({leg_qty} AS {dec}) ELSE st.mv END")
     leg_in = dict(leg)
-    leg_in.update(dividend=f"CASE WHEN st.has_row THEN {_z('st.dividend')} + {_z(d_ir)} ELSE {d_ir} END")
+    leg_in.update(dividend=f"CASE WHEN st.has_row THEN {_z('st.dividend')} + {_z(add_dividend)} ELSE {add_dividend} END")
 
     fee_row = dict(same)
     fee_row.update(has_row="true", fee=f"{_z('st.fee')} + abs(x.n)")

@@ -370,7 +370,7 @@ POSITION_COLUMNS = ["biz_date", "account", "exchange", "security", "sec_type"]
 def _restricted_ledger(spark, base_dir, event_codes, columns) -> DataFrame:
     t = _t(spark, base_dir)
     start, end = _span(t)
-    return lg.daily_ledger(t, start, end, event_codes=event_codes).select(*POSITION_COLUMNS, *columns)
+    return lg.daily_ledger(t, start, end, event_codes=event_codes, with_overlay=False).select(*POSITION_COLUMNS, *columns)
 
 
 def book_acquisitions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,23 +38,34 @@ LEDGER_COLUMNS = [
     "cash_diff_settled", "cash_diff_basket", "dividend", "unrealized_change", "pnl", "anomaly",
 ]
 
-# Cash differences settle up to a few trading days late; reading this many
-# calendar days before the range covers the lag even across long holidays.
-LOOKBACK_DAYS = 31
-
 
 def _yyyymmdd(day: str, shift: int = 0) -> str:
     return (dt.date.fromisoformat(day) + dt.timedelta(days=shift)).strftime("%Y%m%d")
 
 
-def scan_window(trades: DataFrame, start: str, end: str) -> DataFrame:
+def earliest_source_day(t: Tables, start: str, cfg: LedgerConfig = DEFAULT_CONFIG) -> str:
+    """The first day whose events can still book on ``start`` or later.
+
+    Cash differences book the configured number of trading days late, counted
+    on the calendar, so a closure of any length before ``start`` is covered.
+    One more trading day covers events moved off closed days.
+    """
+    lag = max((days for _, days in cfg.cash_diff_lag), default=0) + 1
+    before = t.trading_calendar.filter(
+        (F.col("cal_code") == cfg.calendar_code) & F.col("is_trading") & (F.col("cal_date") < F.to_date(F.lit(start)))
+    ).select("cal_date").distinct().orderBy(F.desc("cal_date")).limit(lag)
+    day = before.agg(F.min("cal_date")).first()[0]
+    return day.isoformat() if day else start
+
+
+def scan_window(trades: DataFrame, since: str, start: str, end: str) -> DataFrame:
     """Rows that can book inside ``[start, end]``, as string-range filters parquet can push down.
 
-    Events book on their own day or a few trading days later; refunds may
+    ``since`` is :func:`earliest_source_day` of ``start``.  Refunds may
     book on a settlement date whose lag has no bound, so they are selected by
     settlement time as well.
     """
-    lo, hi = _yyyymmdd(start, -LOOKBACK_DAYS), _yyyymmdd(end, 1)
+    lo, hi = _yyyymmdd(since), _yyyymmdd(end, 1)
     occur, settle = F.col("occur_time"), F.col("settle_time")
     return trades.filter(
         ((occur >= lo) & (occur < hi))
@@ -79,10 +90,10 @@ def booked_fills(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CO
     the events keep only the range.  One scan and one map-side-combined
     aggregation serve both.
     """
-    trades = scan_window(t.trade_log, start, end)
-    first = F.date_sub(F.to_date(F.lit(start)), LOOKBACK_DAYS)
+    since = earliest_source_day(t, start, cfg)
+    trades = scan_window(t.trade_log, since, start, end)
     booked = ev.booked_rows(trades, t.trading_calendar, cfg).filter(
-        F.col("booking_date").between(first, F.to_date(F.lit(end)))
+        F.col("booking_date").between(F.to_date(F.lit(since)), F.to_date(F.lit(end)))
     )
     return ev.aggregate_fills(booked)
 
@@ -110,13 +121,24 @@ def ledger_event_feed(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAU
 
 
 def carry_quotes(quotes: DataFrame, aliases: DataFrame, on_conflict: str = "quarantine") -> DataFrame:
-    """Daily closes keyed by listed code.  A listed code's own quote wins over its alias's."""
-    q = ev.daily_quotes(quotes, on_conflict)
+    """One daily close per listed code.
+
+    A listed code's own quote wins over those of its temporary codes, of which
+    the lowest code's is taken.  A key with conflicting prices keeps its row, with
+    a NULL close: the position is carried without a mark instead of dropped.
+    """
+    if on_conflict == "raise":
+        q = ev.daily_quotes(quotes, on_conflict)
+    else:
+        q = ev.daily_quotes_checked(quotes).withColumn(
+            "close_price", F.when(F.col("n_prices") <= 1, F.col("close_price")))
     q = ev.with_canonical(q, aliases, "security", "listed")
-    own = q.filter(F.col("listed") == F.col("security"))
-    via_alias = q.filter(F.col("listed") != F.col("security")).join(
-        own.select("biz_date", "exchange", "listed", "sec_type"), ["biz_date", "exchange", "listed", "sec_type"],
-        "left_anti",
+    key = ["biz_date", "exchange", "listed", "sec_type"]
+    own = q.filter(F.col("listed") == F.col("security")).select(*key, "close_price")
+    via_alias = (
+        q.filter(F.col("listed") != F.col("security")).join(own.select(*key), key, "left_anti")
+        .groupBy(*key).agg(F.min(F.struct("security", "close_price")).alias("lowest"))
+        .select(*key, "lowest.close_price")
     )
     return own.unionByName(via_alias).select(
         "biz_date", "exchange", F.col("listed").alias("security"), "sec_type", "close_price"
@@ -160,7 +182,8 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
     )
 
     if cfg.corrected:
-        volumes = val.basket_volumes(scan_window(t.trade_log, start, end), t.trading_calendar, t.event_types, cfg)
+        window = scan_window(t.trade_log, earliest_source_day(t, start, cfg), start, end)
+        volumes = val.basket_volumes(window, t.trading_calendar, t.event_types, cfg)
     else:
         volumes = val.basket_volumes_from_fills(fills, t.trading_calendar, t.event_types, cfg)
     basket = val.basket_cash(volumes, t.etf_baskets)

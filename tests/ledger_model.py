@@ -63,6 +63,31 @@ class Row(dict):
     """A ledger row: a dict of column -> value, NULL as None."""
 
 
+SUBSTITUTIONS = {"005_001_002", "005_002_002"}
+DIFFERENCES = {"005_001_011", "005_002_011"}
+REFUNDS = {"005_001_012", "005_002_012"}
+# Trading days until a cash difference is booked, by exchange.
+DIFFERENCE_LAG = {"0": 1, "1": 2}
+
+
+def booking_day(code, exchange, sec_type, qty, traded, settled, trading_days):
+    """The day a row is booked on, or None if it never is."""
+    if code in DIFFERENCES:
+        if traded not in trading_days or exchange not in DIFFERENCE_LAG:
+            return None
+        at = trading_days.index(traded) + DIFFERENCE_LAG[exchange]
+        return trading_days[at] if at < len(trading_days) else None
+    if code in REFUNDS and exchange != "0":
+        return settled if exchange == "1" else traded if exchange else None
+    if code in SUBSTITUTIONS:
+        # Booked once it is known whether this is a Shenzhen fund with shares.
+        shenzhen_fund = [(exchange, exchange == "1"), (sec_type, sec_type == "A8"), (qty, qty != 0)]
+        ruled_out = any(value is not None and not holds for value, holds in shenzhen_fund)
+        if not ruled_out and any(value is None for value, _ in shenzhen_fund):
+            return None
+    return traded
+
+
 def run(trades, quotes, calendar, event_types, security_types, baskets, fair_prices, start, end, cfg):
     trading = sorted({d for code, d, t in calendar if code == cfg.calendar_code and t})
     pos = {d: i for i, d in enumerate(trading)}
@@ -86,6 +111,11 @@ def run(trades, quotes, calendar, event_types, security_types, baskets, fair_pri
         i = pos[day] - n
         return trading[i] if i >= 0 else None
 
+    booked = defaultdict(list)
+    for _, occurred, settles, acct, code, exch, sec, stype, qty, gross, net in trades:
+        day = booking_day(code, exch, stype, qty, _date8(occurred), _date8(settles), trading)
+        booked[day].append((acct, code, exch, sec, stype, qty, gross, net))
+
     table = {}  # (day, acct, exch, sec, stype) -> Row
     days = [d for d in trading if start <= d <= end]
     for day in days:
@@ -104,31 +134,7 @@ def run(trades, quotes, calendar, event_types, security_types, baskets, fair_pri
 
         # The day's events, aggregated on raw codes.
         groups = defaultdict(list)
-        for t in trades:
-            log_id, occur, settle, acct, code, exch, sec, stype, qty, gross, net = t
-            d, s = _date8(occur), _date8(settle)
-            subst = code in ("005_001_002", "005_002_002")
-            subst_test = None
-            if subst:
-                parts = [exch == "1" if exch is not None else None,
-                         stype == "A8" if stype is not None else None,
-                         qty != 0 if qty is not None else None]
-                if False in parts:
-                    subst_test = False
-                elif None in parts:
-                    subst_test = None
-                else:
-                    subst_test = True
-            refund = code in ("005_001_012", "005_002_012")
-            cond1 = (d == day and code not in ("005_001_011", "005_002_011")
-                     and not ((subst and subst_test is True) or (refund and exch == "1"))
-                     and not (subst and subst_test is None) and not (refund and exch is None))
-            cond2 = d == p1 and p1 is not None and code in ("005_001_011", "005_002_011") and exch == "0"
-            cond3 = d == day and subst and subst_test is True
-            cond4 = d == p2 and p2 is not None and code in ("005_001_011", "005_002_011") and exch == "1"
-            cond5 = s == day and refund and exch == "1"
-            if not (cond1 or cond2 or cond3 or cond4 or cond5):
-                continue
+        for acct, code, exch, sec, stype, qty, gross, net in booked.get(day, ()):
             routed = routes.get(sec) if acct == cfg.pooled_account else None
             if not (acct == cfg.main_account or (acct == cfg.pooled_account and routed in cfg.enabled_spot_accounts)):
                 continue
@@ -214,21 +220,21 @@ def run(trades, quotes, calendar, event_types, security_types, baskets, fair_pri
                 if code in ("005_003_002", "005_003_005", "005_003_003", "005_003_004"):
                     qd = q or 0
                 za = nz(a)
-                xjce = -za if code == "005_001_011" else za if code == "005_002_011" else Decimal(0)
-                xjfh = -za if code == "005_001_012" else za if code == "005_002_012" else Decimal(0)
-                xjtd = (-za if code == "005_001_002" else za if code in ("005_002_025", "005_002_002")
+                difference = -za if code == "005_001_011" else za if code == "005_002_011" else Decimal(0)
+                refunded = -za if code == "005_001_012" else za if code == "005_002_012" else Decimal(0)
+                substituted = (-za if code == "005_001_002" else za if code in ("005_002_025", "005_002_002")
                         else Decimal(0))
-                ir = (a if code == "005_005_001" else Decimal(0)) if code in CASH_IN else None
+                income = (a if code == "005_005_001" else Decimal(0)) if code in CASH_IN else None
                 if r is None:
-                    table[key] = Row(qty=qd, cash_diff_settled=xjce, cash_refund=xjfh, cash_subst=xjtd, fee=f,
-                                     dividend=ir)
+                    table[key] = Row(qty=qd, cash_diff_settled=difference, cash_refund=refunded, cash_subst=substituted, fee=f,
+                                     dividend=income)
                     continue
                 r.update(qty=(r.get("qty") or 0) + qd,
-                         cash_diff_settled=nz(r.get("cash_diff_settled")) + xjce,
-                         cash_refund=nz(r.get("cash_refund")) + xjfh, cash_subst=nz(r.get("cash_subst")) + xjtd,
+                         cash_diff_settled=nz(r.get("cash_diff_settled")) + difference,
+                         cash_refund=nz(r.get("cash_refund")) + refunded, cash_subst=nz(r.get("cash_subst")) + substituted,
                          fee=add(nz(r.get("fee")), f))
                 if code in CASH_IN:
-                    r["dividend"] = nz(r.get("dividend")) + nz(ir)
+                    r["dividend"] = nz(r.get("dividend")) + nz(income)
             elif code == FEE:
                 fee = None if e["n"] is None else abs(e["n"])
                 if r is None:
