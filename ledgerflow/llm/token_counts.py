@@ -57,7 +57,8 @@ def _counter(vocabulary: str) -> Tokenizer:
 
 
 def _pieces(tokenizer: Tokenizer, words: list[str]) -> list[int]:
-    return [len(x) for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    return [len(x) for i in range(0, len(words), 5000)
+            for x in tokenizer.encode_batch_fast(words[i : i + 5000], add_special_tokens=False)]
 
 
 def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -82,8 +83,8 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(vocabulary)
     share = min(1.0, SAMPLE_TEXTS / max(texts.count(), 1))
     sample = texts.where(F.pmod("text_id", F.lit(1_000_000)) < share * 1_000_000).select("text")
-    frequent = [r["word"] for r in sample.mapInArrow(split, "word string, times long").groupBy("word").agg(
-        F.sum("times").alias("times")).where("times > 1").orderBy(F.desc("times"), "word").limit(SHARED_PRE_TOKENS).collect()]
+    frequent = sample.mapInArrow(split, "word string, times long").groupBy("word").agg(F.sum("times").alias("times")).where(
+        "times > 1").orderBy(F.desc("times"), "word").limit(SHARED_PRE_TOKENS).select("word").toArrow()["word"].to_pylist()
     table = spark.sparkContext.broadcast(dict(zip(frequent, _pieces(_counter(vocabulary), frequent), strict=True)))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
