@@ -120,6 +120,22 @@ def sync_positions(target: DataFrame, derivatives: DataFrame, holdings: DataFram
     return upsert_spot_positions(step1, normalize_spot(holdings), loaded_at, cfg)
 
 
+def resync_positions(stored: DataFrame, derivatives: DataFrame, holdings: DataFrame, loaded_at,
+                     cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The stored position table with the delivered days replaced by what the delivery gives alone.
+
+    Merging onto the stored rows would add some positions again: those with a
+    NULL in their key never match, and shorts turned long have lost theirs.
+    Whole days are replaced instead, so the same delivery twice changes nothing.
+    Rows without a readable day stay as stored; delivered ones are left out.
+    """
+    fresh = sync_positions(empty_positions(stored.sparkSession), derivatives, holdings, loaded_at, cfg)
+    fresh = fresh.filter(F.col("biz_date").isNotNull())
+    days = derivatives.select(prefix_date("occur_time").alias("biz_date")).unionByName(
+        holdings.select(prefix_date("occur_time").alias("biz_date"))).distinct()
+    return stored.join(days, "biz_date", "left_anti").select(*stored.columns).unionByName(fresh)
+
+
 def position_feed_duplicates(holdings: DataFrame, derivatives: DataFrame) -> DataFrame:
     """Merge keys delivered more than once per feed, and whether the copies are identical."""
     def dups(df: DataFrame, feed: str, side) -> DataFrame:

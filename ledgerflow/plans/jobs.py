@@ -519,6 +519,23 @@ def ledger_rerun_days(spark: SparkSession, base_dir: str, rerun_from: str = RERU
     return spark.read.parquet(path).select(*lg.LEDGER_COLUMNS)
 
 
+def ledger_positions_report(spark: SparkSession, base_dir: str, report_date: str | None = None) -> DataFrame:
+    """Positions held at the end of a day (the ledger's last by default), read from the written ledger table.
+
+    The average cost is per share; the unrealized result is market value less cost.
+    """
+    t = _t(spark, base_dir)
+    start, end = _span(t)
+    path = scratch_dir(spark, "ledger")
+    sinks.write_by_day(lg.daily_ledger(t, start, end), path, cluster=True)
+    written = spark.read.parquet(path)
+    day = F.to_date(F.lit(report_date)) if report_date else F.lit(written.agg(F.max("biz_date")).first()[0])
+    return written.filter((F.col("biz_date") == day) & (F.col("qty") != 0)).select(
+        *POSITION_COLUMNS, "qty", "cost", F.try_divide("cost", "qty").alias("average_cost"), "market_value",
+        (F.col("market_value") - F.col("cost")).alias("unrealized"),
+    )
+
+
 def ledger_run_audit(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Run log of the ledger job: one row per trading day with the ledger rows written that day.
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from builders import EVENT_TYPES, SECURITY_TYPES, Log, calendar, quotes, week
 from ledgerflow.config import DEFAULT_CONFIG
+from ledgerflow.operators import positions as pos
 from ledgerflow.operators.reconcile import position_reconciliation, reconcile
 from ledgerflow.plans import jobs
 from ledgerflow.plans import ledger as lg
@@ -133,3 +134,24 @@ def test_spot_merge_matches_six_keys_only_when_corrected(spark):
     assert [(r.asset_class, r.side, r.qty) for r in classic] == [("OPT_F", "L", 100)]
     fixed = upsert_spot_positions(target, spot, "2025-03-01 18:00:00", DEFAULT_CONFIG.with_(semantics="corrected"))
     assert sorted((r.asset_class, r.side, r.qty) for r in fixed.collect()) == [("OPT_F", "S", 5), ("SPT_S", "L", 100)]
+
+
+def test_resync_replaces_delivered_days_once(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    tables = Tables(spark, base)
+    stored = jobs.sync_positions(spark, base).cache()
+    again = pos.resync_positions(stored, tables.derivative_positions, tables.holdings, jobs.LOADED_AT)
+    keys = ["biz_date", "holder", "security", "market", "asset_class", "side"]
+    assert again.count() == stored.count()
+    assert again.select(*keys).exceptAll(stored.select(*keys)).count() == 0
+    one_day = tables.holdings.filter("occur_time like '20250106%'")
+    part = pos.resync_positions(stored, tables.derivative_positions.limit(0), one_day, jobs.LOADED_AT)
+    other_days = "biz_date is null or biz_date <> date'2025-01-06'"
+    assert part.filter(other_days).exceptAll(stored.filter(other_days)).count() == 0
+
+
+def test_positions_report_reads_one_written_day(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    report = jobs.ledger_positions_report(spark, base, "2024-12-31").collect()
+    assert report and {r.biz_date for r in report} == {dt.date(2024, 12, 31)}
+    assert all(r.qty and (r.unrealized is None or r.unrealized == r.market_value - r.cost) for r in report)
