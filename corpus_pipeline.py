@@ -1,6 +1,6 @@
 """From raw documents to token ids: five stages, each written before the next one reads it.
 
-    python -c "import corpus_pipeline; ..."   # or: corpus_pipeline.run(spark, folder)
+    corpus_pipeline.run(spark, "/data/corpus")
 
 Each stage takes (session, documents, folder of the tables) and returns the
 documents it keeps with the columns they came with; the last returns token ids.
