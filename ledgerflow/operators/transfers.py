@@ -126,13 +126,6 @@ def cash_transfers_filled_forward(target: DataFrame, trades: DataFrame) -> DataF
     )
 
 
-def cash_transfer_written_counts(trades: DataFrame, target: DataFrame, start: str, end: str) -> DataFrame:
-    """Per day, the number of target rows the load sets."""
-    updates = cash_transfer_updates(trades, start, end).select("biz_date", "account")
-    hit = target.select("biz_date", "account").join(updates, ["biz_date", "account"], "left_semi")
-    return hit.groupBy("biz_date").agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def rerun_cash_transfers(trades: DataFrame, path: str, start: str, end: str) -> list[str]:
     """Recompute the transfer measures of the days ``[start, end]`` in the table at ``path``.
 
@@ -155,17 +148,30 @@ def rerun_cash_transfers(trades: DataFrame, path: str, start: str, end: str) ->
     return replace_days(spark.read.parquet(staged).select(*schema.fieldNames()), path, start, end)
 
 
-def cash_transfer_run_audit(target: DataFrame, trades: DataFrame, start: str, end: str, log_path: str,
+def cash_transfer_run_audit(target: DataFrame, trades: DataFrame, start: str, end: str, path: str, log_path: str,
                             job: str = "load_cash_transfers") -> DataFrame:
-    """Run the load's audit: one row per calendar day with the balance rows it set, appended to the run log."""
-    from ledgerflow.sinks.tables import run_audit, run_logged
+    """Load the transfers onto ``target``, write it by day to ``path``, and log the run; returns the run log.
+
+    The log gets one row per calendar day with the number of written balance
+    rows that hold that day's transfers, read back from the table, or one
+    failure row if the load fails.
+    """
+    from ledgerflow.session import ensure_checkpoint_dir
+    from ledgerflow.sinks.merge import update_matched
+    from ledgerflow.sinks.tables import run_audit, run_logged, write_by_day
     from ledgerflow.sources.calendar import date_spine
 
     spark = trades.sparkSession
+    keys, measures = ["biz_date", "account"], ["transfer", "transfer_ytd", "transfer_total"]
 
     def body():
-        days = date_spine(spark, start, end)
-        return run_audit(days, cash_transfer_written_counts(trades, target, start, end), job)
+        ensure_checkpoint_dir(spark)
+        updates = cash_transfer_updates(trades, start, end).checkpoint()
+        write_by_day(update_matched(target, updates, keys, measures), path, cluster=True)
+        written = spark.read.schema(target.schema).parquet(path)
+        counts = written.join(updates, [*keys, *measures], "left_semi").groupBy("biz_date").agg(
+            F.count(F.lit(1)).alias("row_count"))
+        return run_audit(date_spine(spark, start, end), counts, job)
 
     run_logged(spark, job, log_path, body, day=start)
     return spark.read.parquet(log_path)
