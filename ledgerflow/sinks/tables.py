@@ -18,14 +18,12 @@ from ledgerflow.sources.tables import TARGET_SCHEMAS
 
 
 def clustered_by_day(df: DataFrame, day_col: str = "biz_date") -> DataFrame:
-    """Rows grouped so that each day is written by one task, as one file.
+    """Rows grouped by day, so that a day is written as one file or a few large ones.
 
-    For tables with a bounded number of rows per day (ledger, balances), this
-    turns tasks x days small files into one file per day.  Tables where one
-    day can hold a large share of all rows (raw feeds) should be written
-    without it.
+    Adaptive execution splits a day that holds many rows over several tasks and
+    lets one task write several small days.
     """
-    return df.repartition(day_col)
+    return df.hint("rebalance", day_col)
 
 
 def write_by_day(df: DataFrame, path: str, day_col: str = "biz_date", cluster: bool = False) -> None:
@@ -34,11 +32,6 @@ def write_by_day(df: DataFrame, path: str, day_col: str = "biz_date", cluster: b
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(path)
 
 
-def read_by_day(spark: SparkSession, path: str, schema, day_col: str = "biz_date") -> DataFrame:
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*schema.fieldNames())
-
-
 def _days(start: str, end: str) -> list[str]:
     a, b = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     if a > b:
@@ -50,17 +43,18 @@ def replace_days(df: DataFrame, path: str, start: str, end: str, day_col: str =
                  days: list[str] | None = None, cluster: bool = True) -> list[str]:
     """Replace the days ``[start, end]`` (or ``days``) of the table at ``path`` with ``df``.
 
-    Returns the days that were cleared because ``df`` has no rows for them.
-    The list of present days is one row per day of the range, so collecting
-    it is bounded by the range, not the data.
+    Returns the days that were cleared: the table had rows for them and ``df`` has none.
+    Days without rows on either side, such as closed ones, are left alone.  The
+    lists of days collected are bounded by the range, not the data.
     """
     wanted = days if days is not None else _days(start, end)
     rows = df.filter(F.col(day_col).cast("string").isin(*wanted))
     out = clustered_by_day(rows, day_col) if cluster else rows
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
-    present = {r[0].isoformat() for r in rows.select(day_col).distinct().collect()}
-    emptied = [d for d in wanted if d not in present]
     spark = df.sparkSession
+    table = spark.read.schema(rows.schema).parquet(path).filter(F.col(day_col).cast("string").isin(*wanted))
+    stale = table.select(day_col).distinct().join(rows.select(day_col).distinct(), day_col, "left_anti")
+    emptied = sorted(r[0].isoformat() for r in stale.collect())
     empty = spark.createDataFrame([], rows.drop(day_col).schema)
     for d in emptied:
         part = f"{path.rstrip('/')}/{day_col}={d}"

@@ -4,9 +4,10 @@ The aggregation keeps one state row per group and has no watermark, so a late
 row revises its group instead of being dropped.  The query runs in update
 mode: each micro-batch carries only the groups it changed, with their new
 totals.  The batch writer replaces just the days those groups fall on: it
-takes the table's other rows of those days, adds the changed groups, stages
-the result beside the checkpoint folder for that epoch, and swaps the days in
-with a dynamic partition overwrite.  Work per batch grows with the days a
+writes the changed groups beside the checkpoint folder once, so that the
+stateful step runs once per batch, takes the table's other rows of those days,
+stages both together for that epoch, and swaps the days in with a dynamic
+partition overwrite.  Work per batch grows with the days a
 batch touches, not with the whole table.
 
 A batch replayed after a failure has the same epoch, input and state, so it
@@ -59,10 +60,11 @@ def run_to_table(spark: SparkSession, aggregate: DataFrame, out_path: str, check
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        merge_days(batch.sparkSession, batch, out_path, f"{checkpoint.rstrip('/')}-staging/epoch={epoch}",
-                   keys, day_col)
+        spark, staging = batch.sparkSession, f"{checkpoint.rstrip('/')}-staging/epoch={epoch}"
+        batch.write.mode("overwrite").parquet(f"{staging}/changed")
+        changed = spark.read.schema(batch.schema).parquet(f"{staging}/changed")
+        if not changed.isEmpty():
+            merge_days(spark, changed, out_path, f"{staging}/merged", keys, day_col)
 
     query = (
         aggregate.writeStream.outputMode("update")

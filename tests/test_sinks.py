@@ -30,8 +30,9 @@ def test_replace_days_replaces_clears_and_keeps_other_days(spark, tmp_path):
     emptied = replace_days(fresh, path, D[1].isoformat(), D[2].isoformat())
     assert emptied == [D[2].isoformat()]
     assert _table(spark, path) == [(D[0], "a", 1), (D[1], "a", 20), (D[1], "c", 21)]
-    # A second identical rerun changes nothing.
-    replace_days(fresh, path, D[1].isoformat(), D[2].isoformat())
+    # A second identical rerun changes nothing, and days that never had rows get no folder.
+    assert replace_days(fresh, path, D[1].isoformat(), "2024-03-31") == []
+    assert sorted(p.name for p in (tmp_path / "t").glob("biz_date=*")) == [f"biz_date={d}" for d in D]
     assert _table(spark, path) == [(D[0], "a", 1), (D[1], "a", 20), (D[1], "c", 21)]
 
 
