@@ -7,7 +7,7 @@ statement, whose day-level tables are small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, LedgerConfig
@@ -95,12 +95,17 @@ def add_financing(ledger: DataFrame, fin: DataFrame, corrected: bool = False) ->
     totals = ledger.groupBy("biz_date").agg(
         F.sum("pnl").cast(MONEY).alias("ledger_pnl"), F.count(F.lit(1)).alias("n_rows")
     )
-    j = totals.join(fin, "biz_date", "left")
+    return totals.join(fin, "biz_date", "left").select(
+        "biz_date", "ledger_pnl", "fin_pnl", "n_rows", _with_financing("ledger_pnl", corrected).alias("total_pnl"))
+
+
+def _with_financing(pnl: str, corrected: bool) -> Column:
+    """A day's ledger P&L plus its financing, from columns ``pnl``, ``fin_pnl`` and ``n_rows``."""
     if corrected:
-        total = F.col("ledger_pnl") + F.coalesce(F.col("fin_pnl"), F.lit(0))
+        total = F.col(pnl) + F.coalesce(F.col("fin_pnl"), F.lit(0))
     else:
-        total = F.col("ledger_pnl") + F.col("fin_pnl") * F.col("n_rows").cast("decimal(20,0)")
-    return j.select("biz_date", "ledger_pnl", "fin_pnl", "n_rows", total.cast(MONEY).alias("total_pnl"))
+        total = F.col(pnl) + F.col("fin_pnl") * F.col("n_rows").cast("decimal(20,0)")
+    return total.cast(MONEY)
 
 
 def reconcile(left: DataFrame, right: DataFrame, keys: list[str], measures: list[str],
@@ -127,12 +132,9 @@ def reconcile(left: DataFrame, right: DataFrame, keys: list[str], measures: list
 def pnl_reconciliation(ledger: DataFrame, fin: DataFrame, statement: DataFrame,
                        corrected: bool = False) -> DataFrame:
     """Ledger (plus financing) against the statement, day by day: both sides and the differences."""
-    totals = ledger_daily_totals(ledger).join(
-        add_financing(ledger, fin, corrected).select("biz_date", "total_pnl"), "biz_date", "left"
-    )
-    ours = totals.select(
+    ours = ledger_daily_totals(ledger).join(fin, "biz_date", "left").select(
         "biz_date", "spread", "non_spread", F.col("unrealized_change").alias("unrealized"), "fee",
-        F.col("total_pnl").alias("pnl"),
+        _with_financing("pnl", corrected).alias("pnl"),
     )
     theirs = statement.select(
         "biz_date", "spread", "non_spread", F.col("unrealized_change").alias("unrealized"), "fee", "pnl",
@@ -170,13 +172,15 @@ def position_reconciliation(ledger: DataFrame, statement_holdings: DataFrame, st
     sides (the statement's ordinary categories only) and compared with
     :func:`reconcile`.  Only ledger days are reported, so a day the statement
     lacks shows the whole ledger position as a difference.  Both sides shrink
-    to one row per day and security before the join.
+    to one row per day and security before the join; the ledger's are written
+    to the checkpoint folder, as its days are read from them too.
     """
-    ours = (
-        ledger.filter(F.col("account") == cfg.main_account)
-        .groupBy("biz_date", "security")
-        .agg(F.sum("qty").alias("qty"), F.sum("cost").alias("cost"), F.sum("market_value").alias("market_value"))
-    )
+    main = F.col("account") == cfg.main_account
+    held = ledger.groupBy("biz_date", "security").agg(
+        F.count(F.when(main, 1)).alias("n_main"),
+        *(F.sum(F.when(main, F.col(c))).alias(c) for c in ("qty", "cost", "market_value")),
+    ).checkpoint()
+    ours = held.filter("n_main > 0")
     cat = F.col("category")
     theirs = (
         statement_holdings.filter(
@@ -187,6 +191,6 @@ def position_reconciliation(ledger: DataFrame, statement_holdings: DataFrame, st
         .groupBy("biz_date", "security")
         .agg(F.sum("qty").alias("qty"), F.sum("cost").alias("cost"), F.sum("market_value").alias("market_value"))
     )
-    days = ledger.select("biz_date").distinct()
+    days = held.select("biz_date").distinct()
     both = reconcile(ours, theirs, ["biz_date", "security"], ["qty", "cost", "market_value"], "ledger", "statement")
     return both.join(days, "biz_date", "left_semi")

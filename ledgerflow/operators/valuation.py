@@ -57,13 +57,13 @@ def basket_volumes_from_fills(fills: DataFrame, calendar: DataFrame, event_types
                               cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """:func:`basket_volumes` taken from the ledger's aggregated fills instead of raw trade rows.
 
-    Under the established booking rules an in-kind move books on its own
-    trading day, and the fills are grouped by booking day, raw account, code,
-    exchange, security and type, so each fill of the main account is exactly
-    one volume group with its trade day as booking day.  Reusing them lets
-    the ledger read and aggregate the trade log once for both its events and
-    its basket cash.  (Corrected rules move closed-day bookings, so they
-    need :func:`basket_volumes`.)
+    An in-kind move books on its own trading day, and the fills are grouped by
+    booking day, raw account, code, exchange, security and type, so each fill
+    of the main account is exactly one volume group with its trade day as
+    booking day.  Reusing them lets the ledger read and aggregate the trade log
+    once for both its events and its basket cash.  Where the corrected rules
+    move an event from a closed day to the next trading day, its basket cash
+    follows: it is that of the fund's basket on the day moved to.
     """
     days = day_table(calendar, cfg.calendar_code).filter(F.col("is_trading"))
     idx = index_to_date(days)

@@ -214,11 +214,11 @@ def trade_log_scan(spark: SparkSession, base_dir: str, start: str = YEAR_START,
     typed.filter(F.col("biz_date").isNull()).select("log_id", "occur_time").write.mode("overwrite").parquet(
         f"{out_dir}/quarantine"
     )
-    rows = typed.filter(F.col("biz_date").between(lit_date(start), lit_date(end))).select(
+    rows = lg.rows_of_days(typed, start, end).filter(F.col("biz_date").between(lit_date(start), lit_date(end))).select(
         "log_id", "biz_date", "settle_date", "account", "event_code", "exchange", "security", "sec_type", "qty",
         "gross", "net",
     )
-    sinks.write_by_day(rows, f"{out_dir}/rows")
+    sinks.write_by_day(rows, f"{out_dir}/rows", cluster=True)
     back = spark.read.parquet(f"{out_dir}/rows")
     return back.select(*rows.columns)
 

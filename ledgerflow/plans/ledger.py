@@ -73,9 +73,9 @@ def scan_window(trades: DataFrame, since: str, start: str, end: str) -> DataFram
     )
 
 
-def range_quotes(quotes: DataFrame, start: str, end: str) -> DataFrame:
-    """Quote rows of the days in ``[start, end]``, as a string-range filter the scan pushes down."""
-    return quotes.filter((F.col("occur_time") >= _yyyymmdd(start)) & (F.col("occur_time") < _yyyymmdd(end, 1)))
+def rows_of_days(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows that occurred on the days in ``[start, end]``, as a string-range filter the scan pushes down."""
+    return rows.filter((F.col("occur_time") >= _yyyymmdd(start)) & (F.col("occur_time") < _yyyymmdd(end, 1)))
 
 
 def range_fair_prices(prices: DataFrame, start: str, end: str) -> DataFrame:
@@ -102,21 +102,24 @@ def ledger_event_feed(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAU
                       on_quote_conflict: str = "quarantine", fills: DataFrame | None = None) -> DataFrame:
     """The ledger's daily event input, one row per position key, day, code and raw code.
 
+    Each event has its description, what it does to the position (``action``)
+    and the direction it moves the quantity (``sign``).
     ``fills`` are the booked fills of :func:`booked_fills` when the caller
     already has them.
     """
     fills = booked_fills(t, start, end, cfg) if fills is None else fills
     fills = fills.filter(F.col("booking_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
-    et = broadcast_small(t.event_types).select("event_code").dropDuplicates(["event_code"])
+    et = broadcast_small(t.event_types).dropDuplicates(["event_code"])
     st = broadcast_small(t.security_types).dropDuplicates(["sec_type"])
     described = fills.join(et, "event_code", "inner").join(st, "sec_type", "inner")
-    priced = ev.attach_close(described, ev.daily_quotes(range_quotes(t.quotes, start, end), on_quote_conflict))
+    priced = ev.attach_close(described, ev.daily_quotes(rows_of_days(t.quotes, start, end), on_quote_conflict))
     valued = ev.value_in_kind(priced)
     keyed = ev.with_position_key(valued, ev.alias_map(t.etf_baskets), cfg)
     seq = ev.sequence_events(keyed)
     return seq.select(
-        *ev.POSITION_KEY, "event_code", "security", "seq", "sec_type_name", "qty", "amount", "fee", "net",
-        "close_price",
+        *ev.POSITION_KEY, "event_code", "description", codes.event_action(F.col("event_code")).alias("action"),
+        codes.event_sign(F.col("event_code")).alias("sign"), "security", "seq", "sec_type_name", "qty", "amount", "fee",
+        "net", "close_price",
     )
 
 
@@ -181,11 +184,7 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
         F.col("sec_type_name").alias("name"),
     )
 
-    if cfg.corrected:
-        window = scan_window(t.trade_log, earliest_source_day(t, start, cfg), start, end)
-        volumes = val.basket_volumes(window, t.trading_calendar, t.event_types, cfg)
-    else:
-        volumes = val.basket_volumes_from_fills(fills, t.trading_calendar, t.event_types, cfg)
+    volumes = val.basket_volumes_from_fills(fills, t.trading_calendar, t.event_types, cfg)
     basket = val.basket_cash(volumes, t.etf_baskets)
     basket = basket.join(by_date, basket["booking_date"] == by_date["_day"], "inner").filter(
         F.col("d").between(lo, hi)
@@ -216,7 +215,7 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
         *fold.KEY, F.explode(F.sequence(F.greatest(F.col("first_d"), lo), hi)).alias("d")
     )
     opens = opens.join(idx.select(F.col("day_index").cast("int").alias("d"), F.col("biz_date").alias("_day")), "d")
-    cq = carry_quotes(range_quotes(t.quotes, start, end), ev.alias_map(t.etf_baskets), on_quote_conflict).select(
+    cq = carry_quotes(rows_of_days(t.quotes, start, end), ev.alias_map(t.etf_baskets), on_quote_conflict).select(
         F.col("biz_date").alias("_day"), "exchange", "security", "sec_type", F.col("close_price").alias("p"),
         F.lit(True).alias("has_quote"),
     )

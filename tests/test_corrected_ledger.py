@@ -74,3 +74,16 @@ def test_event_on_closed_day_books_next_trading_day(spark, feeds):
     corrected = lg.daily_ledger(Tables(spark, base), D[0].isoformat(), monday.isoformat(), CORRECTED).collect()
     assert classic == []
     assert [(r.biz_date, r.qty) for r in corrected] == [(monday, 100)]
+
+
+def test_basket_cash_follows_an_event_moved_from_a_closed_day(spark, feeds):
+    saturday, monday, tuesday = (D[4] + dt.timedelta(days=n) for n in (1, 3, 4))
+    log = Log().add(saturday, "005_002_003", 100, 0, 0).add(D[0], "005_001_001", 500, 1000, -1000)
+    base = feeds(trade_log=log.rows, quotes=quotes({d: 2 for d in [*D, monday, tuesday]}, SEC),
+                 trading_calendar=calendar([*D, monday, tuesday]), event_types=EVENT_TYPES, security_types=SECURITY_TYPES,
+                 etf_baskets=[(SEC, SEC, monday.isoformat(), 100, Decimal("7.50"))])
+    t = Tables(spark, base)
+    rows = {cfg.semantics: {r.biz_date: r.cash_diff_basket for r in lg.daily_ledger(
+        t, D[0].isoformat(), tuesday.isoformat(), cfg).collect()} for cfg in (DEFAULT_CONFIG, CORRECTED)}
+    assert abs(rows["corrected"][tuesday]) == Decimal("7.5")
+    assert not any(rows[DEFAULT_CONFIG.semantics].values())
