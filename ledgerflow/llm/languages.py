@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.staging import staged
+
 # Training reads about this many texts of each language, picked by their hash.
 TEXTS_PER_LANGUAGE = 3000
 # The model holds at most this many words of each language, the most frequent.
@@ -58,10 +60,10 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE,
     share = F.create_map(*chain.from_iterable(
         (F.lit(k), F.lit(min(1.0, texts_per_language / n))) for k, n in totals.items()))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    counts = (
+    # Written once, so that the texts aren't read again for each language.
+    counts = staged(
         sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
-        .groupBy("lang", "word").count()
-    )
+        .groupBy("lang", "word").count(), "language_words")
     languages, words = sorted(totals), {}
     for at, lang in enumerate(languages):
         most = counts.where(F.col("lang") == lang).orderBy(F.desc("count"), "word").limit(words_per_language)
