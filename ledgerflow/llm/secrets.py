@@ -20,7 +20,8 @@ from ledgerflow.llm.staging import staged
 class Rule:
     """A kind of secret: matches of ``pattern``, left to right, whose ``group`` has ``least`` characters.
 
-    Texts without ``hint``, if given, can't match and are skipped.
+    Texts without ``hint``, if given, can't match and are skipped.  Matches of a rule
+    that ``encloses`` others may hold theirs, so it is the first to redact.
     """
 
     kind: str
@@ -28,7 +29,20 @@ class Rule:
     group: int = 0
     least: int = 1
     hint: str = ""
-
+    encloses: bool = False
+
+
+# What stands between a key's lines: white space, also as \n or \r in a quoted string, and signs of quoting.
+_BREAK = r"""(?:\\[nr]|[\s\\"'+,;>#*|])++"""
+# A key reaches to its END line, whatever stands between.  Without one it is what looks like key lines: headers
+# and long runs of base64, then a shorter last line, which stands alone unless all lines were joined by spaces.
+_PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    "(?:[^-]*+(?:-{1,4}+(?!-)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}[A-Za-z-]{{1,40}}+:\x20?[^\s\\]++)*+(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+=*+)++"
+    rf"(?:{_BREAK}[A-Za-z0-9+/]++=*+(?=[\\\"']|\x20*+(?:[\r\n]|\z))|\x20[A-Za-z0-9+/]++=*+)?+"
+    rf"|{_BREAK}[A-Za-z0-9+/]++=*+(?=\s*+\z))?+"
+)
 
 # The first three are the base kinds, in their order.
 BASE_RULES = (
@@ -38,13 +52,13 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]{16,}", 0, 16),
 )
 MORE_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", hint="PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY, hint="PRIVATE KEY-----", encloses=True),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", hint="eyJ"),
     Rule("login_url", r"[a-z]{2,10}://[^\s/:@]{1,100}:[^\s/:@]{3,100}@", hint="://"),
 )
 RULES = BASE_RULES + MORE_RULES
 #: Goes up with every change of the rules; contents scanned under another version are scanned again.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 MARK = "[secret]"
 
@@ -108,7 +122,8 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
 
 def redact(rows: DataFrame, column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows with every finding in a text column replaced by ``MARK``; null stays null."""
-    for rule in rules:  # a projection each: nested into one, the expressions would multiply
+    # A projection each: nested into one, the expressions would multiply.
+    for rule in sorted(rules, key=lambda r: not r.encloses):
         text = F.col(column)
         matches, fits, around = _cuts(text, rule)
         left = F.zip_with(matches, fits, lambda match, fit: F.when(fit, F.lit(MARK)).otherwise(match))
