@@ -28,6 +28,12 @@ MERGE_ERRORS = 2.0
 PRIOR_PAGES = 20
 LEAST_GOOD = 0.8
 
+# Texts end where such an element of a page begins or ends.
+_SECTION = r"(?i)</?(?:article|aside|body|div|footer|header|main|nav|section)\b[^>]*>"
+_HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|&#?\w{1,32};"
+# A word, or one or more tags, of which ``<`` is left.
+_PIECE = r"[\p{L}\p{N}]+|<(?:[^\p{L}\p{N}<]*+<)*+"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -132,8 +138,46 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] = R
     )
 
 
+def _pieces(text: Column) -> Column:
+    """Words and tags of a text, the last one first."""
+    return F.reverse(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)))
+
+
+def page_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(page_id, bad) for pages of (page_id, html) that hold the text of a labelled document.
+
+    ``documents`` holds (doc_id, text) and ``labels`` (doc_id, bad).  A page holds a
+    text if the same words run from some tag to the end of that section.  The longest
+    text counts, labelled or not, as a short one may be the end of another.  Of several
+    labels for a text, one bad label counts.
+    """
+    none = F.lit(0).cast("long")
+    # Each word is hashed with what follows it, so that one pass gives the hash from every tag on.
+    known = documents.select("doc_id", F.filter(_pieces(F.col("text")), lambda x: ~F.startswith(x, F.lit("<"))).alias("words")).select(
+        "doc_id", F.size("words").alias("size"), F.aggregate("words", none, lambda run, x: F.xxhash64(x, run)).alias("run"))
+    bad = labels.where("doc_id is not null and bad is not null").groupBy("doc_id").agg(F.bool_or("bad").alias("bad"))
+    texts = known.where("size > 0").join(bad, "doc_id", "left").groupBy("run", "size").agg(F.bool_or("bad").alias("bad"))
+
+    sections = pages.select("page_id", F.explode(F.split(F.regexp_replace("html", _HIDDEN, " "), _SECTION)).alias("section"))
+    marked = F.concat(F.lit("<"), F.regexp_replace("section", "<[^>]*>", "<"))
+    start = F.struct(none.alias("run"), F.lit(0).alias("size"))
+    runs = F.aggregate(
+        _pieces(marked), F.struct(start.alias("now"), F.array().cast("array<struct<run: bigint, size: int>>").alias("found")),
+        lambda all_, x: F.when(F.startswith(x, F.lit("<")), F.struct(
+            all_["now"].alias("now"), F.concat(all_["found"], F.array(all_["now"])).alias("found"),
+        )).otherwise(F.struct(
+            F.struct(F.xxhash64(x, all_["now"]["run"]).alias("run"), (all_["now"]["size"] + 1).alias("size")).alias("now"),
+            all_["found"].alias("found"))),
+        lambda all_: all_["found"])
+    return (
+        sections.select("page_id", F.inline(runs)).join(texts, ["run", "size"])
+        .groupBy("page_id").agg(F.max(F.struct("size", "bad")).alias("longest")).select("page_id", "longest.bad")
+    )
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which of the crawled pages to keep, learned from those labelled as toxic or not."""
-    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return filter_urls(pages, labels.select(F.col("doc_id").alias("page_id"), (F.col("toxic").cast("int") == 1).alias("bad")))
+    """Which of the crawled pages to keep, learned from those whose text is labelled as toxic or not."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (F.col("toxic").cast("int") == 1).alias("bad"))
+    return filter_urls(pages.select("page_id", "url"), page_labels(pages, documents, labels))
