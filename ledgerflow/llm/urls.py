@@ -1,9 +1,9 @@
 """URL filters: rules by host and path, and templates of paths judged by their labelled pages.
 
-For each host the paths form a tree.  A segment stays literal where it holds a
-good share of the pages below its parent; all others of a level are variable
-and become one wildcard.  Branches whose share of bad pages is close to that of
-their siblings merge with them.  A template is blocked if its share of good
+For each host the paths form a tree.  A segment stays literal where it holds
+enough pages to judge; all others of a level are variable and become one
+wildcard.  From the deepest level up, branches whose share of bad pages is close
+to that of their siblings merge with them.  A template is blocked if its share of good
 labelled pages, smoothed towards the share of all pages, is too low.
 Everything runs as DataFrame operations.
 """
@@ -19,8 +19,7 @@ from ledgerflow.llm.staging import staged
 
 # Deeper segments of a path share the last level's wildcard.
 DEPTH = 6
-# A literal segment has this share of its parent's pages and this many pages.
-LITERAL_SHARE = 0.05
+# A literal segment has this many pages, however many its siblings have.
 LITERAL_PAGES = 5
 # Siblings merge when their bad shares differ by fewer standard errors than this.
 MERGE_ERRORS = 2.0
@@ -88,10 +87,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
         below = rows.where("segment is not null").groupBy("host", "template", "segment").count()
         if below.isEmpty():
             break
-        total = below.groupBy("host", "template").agg(F.sum("count").alias("total"))
-        literal = below.join(total, ["host", "template"]).where(
-            F.col("count") >= F.greatest(F.lit(LITERAL_PAGES), F.col("total") * LITERAL_SHARE)
-        ).select("host", "template", "segment", F.lit(True).alias("literal"))
+        literal = below.where(F.col("count") >= LITERAL_PAGES).select("host", "template", "segment", F.lit(True).alias("literal"))
         step = F.when(F.col("segment").isNull(), "").otherwise(
             F.concat(F.lit("/"), F.when(F.col("literal"), F.col("segment")).otherwise("*")))
         rows = rows.join(literal, ["host", "template", "segment"], "left").select(
@@ -101,18 +97,35 @@ def path_templates(pages: DataFrame) -> DataFrame:
     return rows.select(*columns, "template")
 
 
-def judge_templates(rows: DataFrame) -> DataFrame:
-    """(host, template, good_share, blocked) from rows of (host, template, bad), where ``bad`` may be null."""
-    each = rows.groupBy("host", "template").agg(
-        F.count("bad").alias("labelled"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
-    # Siblings differ only in their last literal segment.
-    each = each.withColumn("family", F.regexp_replace("template", r"/(?!\*(?:/|$))[^/]+((?:/\*)*)$", "/*$1"))
+def _merged(nodes: DataFrame, level: int) -> DataFrame:
+    """Let branches that differ only in the segment at ``level`` join where their shares of bad pages are alike.
+
+    The others are marked with ``=`` and stay on their own.
+    """
+    parts = F.split("branch", "/")
+    family = F.when(~F.startswith("branch", F.lit("=")) & (F.size(parts) > level), F.array_join(
+        F.transform(parts, lambda part, i: F.when(i == level, "*").otherwise(part)), "/"))
+    each = nodes.groupBy("host", "branch").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).withColumn(
+        "family", family).where("family is not null")
     families = each.groupBy("host", "family").agg(F.sum("labelled").alias("of"), F.sum("bad").alias("all_bad"))
     share = F.try_divide("all_bad", "of")
-    error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
-    alike = F.coalesce(F.abs(F.try_divide("bad", "labelled") - share) <= error * MERGE_ERRORS, F.lit(True))
-    branches = each.join(families, ["host", "family"]).withColumn(
-        "branch", F.when(alike, F.col("family")).otherwise(F.concat(F.lit("="), F.col("template"))))
+    error = F.sqrt(F.col("labelled") * share * (1 - share))
+    # Counts are whole numbers, so half a page more or less says nothing.
+    alike = F.coalesce(F.abs(F.col("bad") - F.col("labelled") * share) <= error * MERGE_ERRORS + 0.5, F.lit(True))
+    moved = each.join(families, ["host", "family"]).select(
+        "host", "branch", F.when(alike, F.col("family")).otherwise(F.concat(F.lit("="), F.col("branch"))).alias("to"))
+    return nodes.join(moved, ["host", "branch"], "left").select(
+        "host", "template", "labelled", "bad", F.coalesce("to", "branch").alias("branch"))
+
+
+def judge_templates(rows: DataFrame) -> DataFrame:
+    """(host, template, good_share, blocked) from rows of (host, template, bad), where ``bad`` may be null."""
+    each = staged(rows.groupBy("host", "template").agg(
+        F.count("bad").alias("labelled"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad")), "url_counts")
+    levels = each.select(F.posexplode(F.split("template", "/")).alias("level", "part")).where("part not in ('', '*')")
+    branches = each.withColumn("branch", F.col("template"))
+    for level in sorted((r.level for r in levels.select("level").distinct().collect()), reverse=True):
+        branches = staged(_merged(branches, level), "url_branches")
     merged = branches.groupBy("host", "branch").agg(F.sum("labelled").alias("of"), F.sum("bad").alias("branch_bad"))
     overall = each.agg((1 - F.coalesce(F.try_divide(F.sum("bad"), F.sum("labelled")), F.lit(0.0))).alias("share")).first()[0]
     good = (F.col("of") - F.col("branch_bad") + PRIOR_PAGES * (overall if overall is not None else 1.0)) / (F.col("of") + PRIOR_PAGES)
