@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.staging import staged
 
-# Deeper segments of a path share the last level's wildcard.
-DEPTH = 6
 # A literal segment has this many pages, however many its siblings have.
 LITERAL_PAGES = 5
 # Siblings merge when their bad shares differ by fewer standard errors than this.
@@ -82,10 +80,11 @@ def path_templates(pages: DataFrame) -> DataFrame:
     """Rows of (host, path, ...) with a ``template`` of their path, like ``/en/*``."""
     columns = pages.columns
     rows = pages.withColumn("template", F.lit("")).withColumn("rest", F.filter(F.split("path", "/"), lambda s: s != ""))
-    for _ in range(DEPTH):
+    while True:
         rows = staged(rows.withColumn("segment", F.get("rest", F.lit(0))), "paths")
         below = rows.where("segment is not null").groupBy("host", "template", "segment").count()
-        if below.isEmpty():
+        # Where fewer pages go on, none of their segments can be literal.
+        if below.groupBy("host", "template").agg(F.sum("count").alias("pages")).where(F.col("pages") >= LITERAL_PAGES).isEmpty():
             break
         literal = below.where(F.col("count") >= LITERAL_PAGES).select("host", "template", "segment", F.lit(True).alias("literal"))
         step = F.when(F.col("segment").isNull(), "").otherwise(
@@ -94,7 +93,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
             *columns, F.concat("template", step).alias("template"),
             F.when(F.size("rest") > 1, F.slice("rest", 2, F.greatest(F.size("rest") - 1, F.lit(1)))).otherwise(
                 F.array().cast("array<string>")).alias("rest"))
-    return rows.select(*columns, "template")
+    return rows.select(*columns, F.concat("template", F.repeat(F.lit("/*"), F.size("rest"))).alias("template"))
 
 
 def _merged(nodes: DataFrame, level: int) -> DataFrame:
