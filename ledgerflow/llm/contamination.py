@@ -83,7 +83,7 @@ class _Search:
     def leaks(self, text: str | None) -> list[tuple[int, int]]:
         plain = _plain(text or "")
         found = {item_id: 0 for item_id in self.short.get(plain, ())}
-        tried: dict[int, int] = {}  # the end of the stretch last searched for each item
+        tried: dict[int, list[tuple[int, int]]] = defaultdict(list)  # stretches searched for each item
         for end, (size, places) in self.pieces.iter(plain) if self.pieces else ():
             for at, start in places:
                 item_id, item = self.items[at]
@@ -91,10 +91,13 @@ class _Search:
                     continue
                 budget = int(len(item) * self.rate)
                 first = end + 1 - size - start
-                if first + len(item) + budget <= tried.get(at, -1):
+                # A copy around this hit lies between these.
+                low, high = first - budget, first + len(item) + budget
+                if any(a <= low and high <= b for a, b in tried[at]):
                     continue
-                stretch = plain[max(0, first - budget) : first + len(item) + 2 * budget]
-                tried[at] = first + len(item) + 2 * budget
+                # Later hits need stretches that end after them.
+                tried[at] = [(a, b) for a, b in tried[at] if b > end] + [(low - budget, high + budget)]
+                stretch = plain[max(0, low - budget) : high + budget]
                 edits = 0 if item in stretch else edit_distance(item, stretch)
                 if edits <= min(budget, found.get(item_id, budget)):
                     found[item_id] = edits
