@@ -48,18 +48,20 @@ def _log_frequencies(counts: dict[str, np.ndarray], size: int) -> np.ndarray:
 
 def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE,
         words_per_language: int = WORDS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``text`` and ``lang``.  Rows with a null in either teach nothing.
+    """Learn from ``text`` and ``lang``.  Rows with a null in either teach nothing, copies of a text no more than one.
 
     The sample is bounded for each language, and so is what reaches the driver:
     the most frequent words of each language with their counts.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    totals = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(
+        F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not totals:
         return LanguageModel([], {}, {}, np.zeros((0, 0)))
     share = F.create_map(*chain.from_iterable(
         (F.lit(k), F.lit(min(1.0, texts_per_language / n))) for k, n in totals.items()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).dropDuplicates(
+        ["text", "lang"])
     # Written once, so that the texts aren't read again for each language.
     counts = staged(
         sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
