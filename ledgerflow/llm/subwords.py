@@ -23,7 +23,9 @@ from tokenizers import Tokenizer
 #: The vocabulary's file in a folder of tokenizers.
 VOCABULARY = "word_bpe_49k.json"
 
-_REMEMBERED = 400_000
+# What an encoder may remember, in bytes; an entry takes about this much more than its text and ids.
+_REMEMBERED = 80_000_000
+_PER_ENTRY = 250
 # Python counts these four as white space, the tokenizer doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _SPACE = regex.compile(r"\s+")
@@ -64,8 +66,13 @@ class FragmentEncoder:
             if token not in special:
                 inside = [byte[c] for c in token.removesuffix(suffix)]
                 self.joined[inside[:-1], inside[1:]] = True
-        self.known: dict[str, bytes] = {}
+        self.tokens = [self.ends.id_to_token(i) or "" for i in range(self.ends.get_vocab_size())]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, bytes] = dict(self.special)
         self.fragments: dict[tuple[str, bool], bytes] = {}
+        self.size = 0
 
     def _cut(self, words: list[str]) -> list[list[tuple[str, bool]]]:
         """Each word as fragments; true for the one that ends the word."""
@@ -101,8 +108,10 @@ class FragmentEncoder:
             new = list({f for fs in cut.values() for f in fs if f[1] is last and f not in self.fragments})
             for f, found in zip(new, model.encode_batch_fast([f[0] for f in new], add_special_tokens=False), strict=True):
                 self.fragments[f] = np.array(found.ids, "<u4").tobytes()
+                self.size += len(f[0]) + 4 * len(found.ids) + _PER_ENTRY
         for string, run in zip(strings, runs, strict=True):
             self.known[string] = b"".join([self.fragments[f] for w in run for f in cut[w]])
+            self.size += len(string) + len(self.known[string]) + _PER_ENTRY
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -112,22 +121,23 @@ class FragmentEncoder:
             strings: list[str] = []
             for part in parts:
                 if part in self.special:
-                    self.known[part] = self.special[part]
                     strings.append(part)
                 elif any(c in part for c in _SEPARATORS):
                     strings.extend(s for s in _SPACE.split(part) if s)
                 else:
                     strings.extend(part.split())
             split.append(strings)
+        if self.size > _REMEMBERED:
+            self.forget()
         new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known = {s: self.special[s] for s in self.special}
-            self.fragments = {}
-            new = set().union(*split) - self.known.keys()
         if new:
             self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, strings)) for strings in split]
 
+    def decode(self, ids: bytes) -> str:
+        """The tokens of ids, joined by one space as the vocabulary has no decoder of its own."""
+        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
 
 _ENCODERS: dict[str, FragmentEncoder] = {}
 
@@ -171,26 +181,38 @@ def encode(text: Column, vocabulary: str, spark: SparkSession) -> Column:
     return F.arrow_udf(encoded, "binary")(text)
 
 
+def encode_and_decode(text: Column, vocabulary: str, spark: SparkSession) -> Column:
+    """Struct of each text's ``ids``, as ``encode`` gives them, and the text ``decoded`` from them."""
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(shared.value)
+        for texts in batches:
+            ids, decoded = [], []
+            for group in _groups(texts):
+                found = encoder.encode(group)
+                ids.append(pa.array(found, pa.binary()))
+                decoded.append(pa.array(map(encoder.decode, found), pa.string()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
+
+    return F.arrow_udf(converted, "struct<ids: binary, decoded: string>")(text)
+
+
 def decode(ids: Column, vocabulary: str, spark: SparkSession) -> Column:
-    """The tokens of ``encode``'s ids, joined by one space as the vocabulary has no decoder of its own."""
+    """The text of ``encode``'s ids; null for null."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = Tokenizer.from_str(shared.value)
-        table = [tokens.id_to_token(i) or "" for i in range(tokens.get_vocab_size())]
+        encoder = _encoder(shared.value)
         for column in batches:
-            yield pa.array([
-                None if ids is None else " ".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                for ids in (x.as_py() for x in column)], pa.string())
+            yield pa.array([None if ids is None else encoder.decode(ids) for ids in (x.as_py() for x in column)], pa.string())
 
     return F.arrow_udf(decoded, "string")(ids)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: the number of its tokens and checksums of its ids and of the decoded text."""
-    vocabulary = read_vocabulary()
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    ids = documents.select("doc_id", encode(F.col("text"), vocabulary, spark).alias("ids"))
-    return ids.select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), vocabulary, spark), 256).alias("decoded_sha256"))
+    found = encode_and_decode(F.col("text"), read_vocabulary(), spark).alias("found")
+    return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", found).select(
+        "doc_id", (F.length("found.ids") / 4).cast("long").alias("n_tokens"), F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"))
