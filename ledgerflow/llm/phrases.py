@@ -6,9 +6,12 @@ of its last words, the count of what it ends with.  Two merge joins per phrase
 length therefore give every left and right count, and the same two orders give
 how often a phrase is part of a longer one.
 
-Texts are read twice.  Triples are counted only where both of their pairs are
-frequent, as no other triple can be.  Which pairs those are fits a bit map of
-fixed size; with more pairs than bits it lets more triples through and loses none.
+Texts are read twice, because most pairs and triples are rare and only frequent
+ones need to be spelled out and sorted.  The first reading adds up pairs by a
+short checksum and keeps one bit for each checksum that is frequent.  The second
+counts the pairs whose bit is set, and the triples made of two such pairs, as no
+other triple can be frequent.  The bits take a fixed amount of memory; when many
+pairs share them, more rare phrases are counted in vain and none is lost.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,10 +40,12 @@ UNKNOWN_LANGUAGE = "und"
 PAIR_BITS = 1 << 25
 _BITS_PER_ROW = 32_768
 # Texts are tallied in stretches of about this many bytes.
-_STRETCH = 8_000_000
+_STRETCH = 4_000_000
+_CHECKSUMS = 1 << 40
 # Every character that ends a piece becomes a full stop, which so is in no word.
 _PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + b",;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
+_COUNTED = "lang string, phrase string, f bigint"
 _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64())])
 
 
@@ -66,49 +72,49 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]
         yield lang, b".".join(texts)
 
 
-def _words(data: bytes) -> tuple[pa.Array, np.ndarray]:
+def _words(data: bytes) -> tuple[list[bytes], np.ndarray]:
     """The different words, and the text as their numbers; number 0 ends a piece."""
     tokens = data.replace(b".", b" . ").split()
     index = {w: i for i, w in enumerate(dict.fromkeys([b".", *tokens]))}
-    numbers = np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens))
-    return pa.array(index, pa.binary()).cast(pa.string()), numbers
+    return list(index), np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens))
 
 
-def _pairs(words: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where a pair begins, the pair's number there, and the different pairs as first * words + second."""
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the different values stands at each place, these values, and how often each occurs."""
+    which, distinct = pd.factorize(values)
+    return which, distinct, np.bincount(which, minlength=len(distinct))
+
+
+def _pairs(n: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each pair begins, and the pair there as first * n + second."""
     begins = np.flatnonzero((numbers[:-1] != 0) & (numbers[1:] != 0))
-    distinct, which = np.unique(numbers[begins] * len(words) + numbers[begins + 1], return_inverse=True)
-    return begins, which, distinct
+    return begins, numbers[begins] * n + numbers[begins + 1]
 
 
-def _joined(words: pa.Array, *columns: np.ndarray) -> pa.Array:
-    return pc.binary_join_element_wise(*[words.take(pa.array(c)) for c in columns], " ")
+def _checksums(lang: str, words: list[bytes], pairs: np.ndarray) -> np.ndarray:
+    one = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) ^ zlib.crc32(lang.encode())
+    return (one[pairs // len(words)] * 1_000_003 + one[pairs % len(words)]) % _CHECKSUMS
 
 
 def _rows(lang: str, phrases: pa.Array, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for i in range(0, len(phrases), 100_000):
         part = phrases[i : i + 100_000]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([lang]).take(pa.array(np.zeros(len(part), np.int64))), part, pa.array(counts[i : i + 100_000])],
-            schema=_COUNTS)
+            [pa.repeat(lang, len(part)), part, pa.array(counts[i : i + 100_000])], schema=_COUNTS)
 
 
-def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, data in _stretches(batches):
         words, numbers = _words(data)
-        yield from _rows(lang, words[1:], np.bincount(numbers, minlength=len(words))[1:])
-        _, which, pairs = _pairs(words, numbers)
-        yield from _rows(lang, _joined(words, pairs // len(words), pairs % len(words)), np.bincount(which))
-
-
-def _summed(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+        _, pairs, counts = _tally(_pairs(len(words), numbers)[1])
+        yield pa.RecordBatch.from_arrays([pa.array(_checksums(lang, words, pairs)), pa.array(counts)], ["pair", "f"])
 
 
-def _frequent_pairs(pairs: DataFrame) -> np.ndarray:
-    """A truth value for each hash of a pair; the driver gets at most ``PAIR_BITS`` bits."""
-    bit = F.crc32(F.col("phrase").cast("binary")) % PAIR_BITS + 1
-    rows = pairs.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(
+def _frequent(texts: DataFrame, least: int) -> np.ndarray:
+    """One bit for each checksum of a frequent pair; the driver gets at most ``PAIR_BITS`` bits."""
+    pairs = texts.mapInArrow(_count_checksums, "pair bigint, f bigint").groupBy("pair").agg(F.sum("f").alias("f"))
+    bit = F.col("pair") % PAIR_BITS + 1
+    rows = pairs.where(F.col("f") >= least).groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     packed = np.zeros((PAIR_BITS // _BITS_PER_ROW, _BITS_PER_ROW // 8), np.uint8)
     for row, bits in rows.collect():
@@ -116,26 +122,37 @@ def _frequent_pairs(pairs: DataFrame) -> np.ndarray:
     return packed.reshape(-1)
 
 
-def _count_triples(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_pairs(pairs))
+def _count_phrases(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Tallies of all words, of the pairs whose bit is set, and of the triples made of two such pairs."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = frequent.value
+        bits = shared.value
         for lang, data in _stretches(batches):
             words, numbers = _words(data)
-            begins, which, distinct = _pairs(words, numbers)
-            phrases = _joined(words, distinct // len(words), distinct % len(words)).cast(pa.binary())
-            hashes = np.fromiter(map(zlib.crc32, phrases.to_pylist()), np.int64, len(phrases)) % PAIR_BITS
-            common = (bits[hashes >> 3] >> (hashes & 7).astype(np.uint8) & 1).astype(bool)
+            n, spelled = len(words), pa.array(words, pa.binary()).cast(pa.string())
+
+            def joined(*columns: np.ndarray, spelled: pa.Array = spelled) -> pa.Array:
+                return pc.binary_join_element_wise(*[spelled.take(pa.array(c)) for c in columns], " ")
+
+            yield from _rows(lang, spelled[1:], np.bincount(numbers, minlength=n)[1:])
+            begins, pairs = _pairs(n, numbers)
+            which, distinct, counts = _tally(pairs)
+            at = _checksums(lang, words, distinct) % PAIR_BITS
+            common = (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            chosen = distinct[common]
+            yield from _rows(lang, joined(chosen // n, chosen % n), counts[common])
             # A triple is two pairs that begin one word apart.
             both = np.flatnonzero((np.diff(begins) == 1) & common[which[:-1]] & common[which[1:]])
-            triples, counts = np.unique(
-                which[both] * len(words) + numbers[begins[both] + 2], return_counts=True)
-            pair = distinct[triples // len(words)]
-            yield from _rows(
-                lang, _joined(words, pair // len(words), pair % len(words), triples % len(words)), counts)
+            _, triples, counts = _tally(which[both] * n + numbers[begins[both] + 2])
+            first = distinct[triples // n]
+            yield from _rows(lang, joined(first // n, first % n, triples % n), counts)
+
+    return texts.mapInArrow(counted, _COUNTED)
+
 
-    return _summed(texts.mapInArrow(counted, "lang string, phrase string, f bigint"))
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
 def _beginning(phrase: str) -> Column:
@@ -180,13 +197,11 @@ def collocations(documents: DataFrame, least: int = LEAST, absorbed: int = ABSOR
     one that holds it has at least ``absorbed`` per cent of its occurrences.
     """
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text"))
-    short = staged(_summed(texts.mapInArrow(_count_short, "lang string, phrase string, f bigint"))
-                   .where((F.col("f") >= least) | ~F.contains("phrase", F.lit(" "))), "phrase_counts")
-    single = ~F.contains("phrase", F.lit(" "))
-    totals = short.where(single).groupBy("lang").agg(F.sum("f").alias("n"))
-    words = short.where(single & (F.col("f") >= least))
-    pairs = short.where(~single)
-    triples = staged(_count_triples(texts, pairs).where(F.col("f") >= least), "triple_counts")
+    one, three = ~F.contains("phrase", F.lit(" ")), F.col("phrase").like("% % %")
+    counts = staged(_summed(_count_phrases(texts, _frequent(texts, least))).where(one | (F.col("f") >= least)), "phrase_counts")
+    totals = counts.where(one).groupBy("lang").agg(F.sum("f").alias("n"))
+    frequent = counts.where(F.col("f") >= least)
+    words, pairs, triples = frequent.where(one), frequent.where(~one & ~three), frequent.where(three)
 
     pairs = _with_parts(pairs, words).select("lang", "phrase", "f", F.col("left.f").alias("l"), F.col("right.f").alias("r"))
     triples = _with_parts(triples, pairs)
