@@ -80,8 +80,8 @@ def _words(data: bytes) -> tuple[list[bytes], np.ndarray]:
 
 
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of the different values stands at each place, these values, and how often each occurs."""
-    which, distinct = pd.factorize(values)
+    """Which of the different values stands at each place, these values in order, and how often each occurs."""
+    which, distinct = pd.factorize(values, sort=True)
     return which, distinct, np.bincount(which, minlength=len(distinct))
 
 
@@ -107,7 +107,9 @@ def _count_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for lang, data in _stretches(batches):
         words, numbers = _words(data)
         _, pairs, counts = _tally(_pairs(len(words), numbers)[1])
-        yield pa.RecordBatch.from_arrays([pa.array(_checksums(lang, words, pairs)), pa.array(counts)], ["pair", "f"])
+        checksums = _checksums(lang, words, pairs)
+        order = np.argsort(checksums)  # rows in order take less room in the shuffle
+        yield pa.RecordBatch.from_arrays([pa.array(checksums[order]), pa.array(counts[order])], ["pair", "f"])
 
 
 def _frequent(texts: DataFrame, least: int) -> np.ndarray:
