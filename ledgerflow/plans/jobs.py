@@ -18,7 +18,7 @@ from ledgerflow.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerflow.functions import codes
 from ledgerflow.functions.dates import lit_date, prefix_date
 from ledgerflow.operators import events as ev
-from ledgerflow.operators import legs
+from ledgerflow.operators import legs, lots
 from ledgerflow.operators import positions as pos
 from ledgerflow.operators import reconcile as rec
 from ledgerflow.operators import statement as stm
@@ -104,6 +104,35 @@ def sync_positions(spark: SparkSession, base_dir: str, loaded_at: str = LOADED_A
     return spark.read.schema(TARGET_SCHEMAS["positions"]).parquet(path)
 
 
+# Futures and options -------------------------------------------------------
+
+def _valid_fills(t: Tables, quarantine: str | None = None) -> DataFrame:
+    checked = lots.checked_fills(t.derivative_fills, t.derivative_contracts)
+    if quarantine:
+        bad = checked.filter(F.col("problem").isNotNull())
+        bad.select(*t.derivative_fills.columns, "problem").write.mode("overwrite").parquet(quarantine)
+    return checked.filter(F.col("problem").isNull())
+
+
+def derivatives_pnl_fifo(spark: SparkSession, base_dir: str, quarantine: str | None = None,
+                         cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily result of futures and options per holder and contract, closes matched to the oldest open lots.
+
+    Fills that can't be booked go to a quarantine table with their problem
+    (default: a fresh folder under the checkpoint folder).
+    """
+    t = _t(spark, base_dir)
+    valid = _valid_fills(t, quarantine or scratch_dir(spark, "fill_quarantine"))
+    days = cal.trading_days(t.trading_calendar, cfg.calendar_code)
+    return lots.derivatives_pnl(valid, t.derivative_prices, days)
+
+
+def derivative_position_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Futures and options positions that follow from the fills where they differ from the delivered snapshots."""
+    t = _t(spark, base_dir)
+    return lots.position_differences(_valid_fills(t), t.derivative_positions)
+
+
 # Event booking ------------------------------------------------------------
 
 def route_accounts(spark: SparkSession, base_dir: str) -> DataFrame:

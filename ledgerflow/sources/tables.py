@@ -63,6 +63,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product", S), ("buy_sell", S), ("qty", L), ("usable_prior", L), ("usable_today", L),
         ("frozen", L),
     ),
+    "derivative_contracts": _schema(("security", S), ("exchange", S), ("product", S), ("multiplier", L)),
+    "derivative_prices": _schema(("biz_date", T.DateType()), ("security", S), ("settle_price", PRICE)),
+    "derivative_fills": _schema(
+        ("fill_id", L), ("occur_time", S), ("holder", S), ("security", S), ("buy_sell", S), ("open_close", S),
+        ("qty", L), ("price", PRICE), ("fee", MONEY),
+    ),
 }
 
 # Targets written by the loaders.
