@@ -391,7 +391,7 @@ qd AS (
   SELECT {_pd('occur_time')} AS biz_date, exchange, security, sec_type,
          MIN(close_price) AS close_price, COUNT(DISTINCT close_price) AS n_prices, COUNT(*) AS n_rows
   FROM quotes GROUP BY ALL
-)"""
+), valid_quotes AS (SELECT * FROM qd WHERE n_prices <= 1)"""
 
 ROUTE_ACCOUNTS_SQL = f"""
 SELECT log_id, account, security,
@@ -450,7 +450,7 @@ SELECT * FROM fills
 ATTACH_CLOSE_SQL = f"""
 WITH {FILLS_CTE.strip()}, {QUOTES_CTE.strip()}
 SELECT f.booking_date, f.account, f.event_code, f.exchange, f.security, f.sec_type, q.close_price
-FROM fills f LEFT JOIN qd q ON q.biz_date = f.booking_date AND q.exchange = f.exchange
+FROM fills f LEFT JOIN valid_quotes q ON q.biz_date = f.booking_date AND q.exchange = f.exchange
   AND q.security = f.security AND q.sec_type = f.sec_type
 """
 
@@ -459,7 +459,7 @@ WITH {FILLS_CTE.strip()}, {QUOTES_CTE.strip()}
 SELECT f.booking_date, f.account, f.event_code, f.exchange, f.security, f.sec_type,
        CAST(CASE WHEN f.event_code IN ({_in(codes.IN_KIND_CODES)}) THEN q.close_price * f.qty ELSE f.gross END
             AS DECIMAL(38,6)) AS amount
-FROM fills f LEFT JOIN qd q ON q.biz_date = f.booking_date AND q.exchange = f.exchange
+FROM fills f LEFT JOIN valid_quotes q ON q.biz_date = f.booking_date AND q.exchange = f.exchange
   AND q.security = f.security AND q.sec_type = f.sec_type
 """
 

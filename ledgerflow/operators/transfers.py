@@ -139,13 +139,13 @@ def rerun_cash_transfers(trades: DataFrame, path: str, start: str, end: str) ->
 
     spark = trades.sparkSession
     schema = TARGET_SCHEMAS["cash_balances"]
-    current = spark.read.parquet(path).select(*schema.fieldNames()).filter(
+    current = spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).filter(
         F.col("biz_date").between(lit_date(start), lit_date(end))
     )
     redone = load_cash_transfers(current, trades, start, end)
     staged = scratch_dir(spark, "cash_balances_rerun")
     redone.write.mode("overwrite").parquet(staged)
-    return replace_days(spark.read.parquet(staged).select(*schema.fieldNames()), path, start, end)
+    return replace_days(spark.read.schema(schema).parquet(staged).select(*schema.fieldNames()), path, start, end)
 
 
 def cash_transfer_run_audit(target: DataFrame, trades: DataFrame, start: str, end: str, path: str, log_path: str,
@@ -160,6 +160,7 @@ def cash_transfer_run_audit(target: DataFrame, trades: DataFrame, start: str, en
     from ledgerflow.sinks.merge import update_matched
     from ledgerflow.sinks.tables import run_audit, run_logged, write_by_day
     from ledgerflow.sources.calendar import date_spine
+    from ledgerflow.sources.tables import TARGET_SCHEMAS
 
     spark = trades.sparkSession
     keys, measures = ["biz_date", "account"], ["transfer", "transfer_ytd", "transfer_total"]
@@ -174,7 +175,7 @@ def cash_transfer_run_audit(target: DataFrame, trades: DataFrame, start: str, en
         return run_audit(date_spine(spark, start, end), counts, job)
 
     run_logged(spark, job, log_path, body, day=start)
-    return spark.read.parquet(log_path)
+    return spark.read.schema(TARGET_SCHEMAS["run_log"]).parquet(log_path)
 
 
 # Reference SQL (DuckDB, feeds registered as views under their table names).

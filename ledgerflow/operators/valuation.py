@@ -15,6 +15,7 @@ from ledgerflow.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerflow.functions import codes
 from ledgerflow.functions.codes import sql_in
 from ledgerflow.functions.dates import iso_date, prefix_date, sql_prefix_date
+from ledgerflow.operators.events import KEYED_FILLS_CTE, with_canonical
 from ledgerflow.sources.days import day_table, index_to_date
 from ledgerflow.sources.small import broadcast_small
 
@@ -119,6 +120,28 @@ def basket_cash(volumes: DataFrame, baskets: DataFrame) -> DataFrame:
     )
 
 
+def cash_difference_check(expected: DataFrame, fills: DataFrame, aliases: DataFrame,
+                          cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The main account's cash difference by the basket against the amount settled, per fund and booking day.
+
+    ``expected`` are rows of :func:`basket_cash`, ``fills`` aggregated fills.
+    A day and fund found on either side gives a row; NULL key parts are equal.
+    """
+    keys = ["booking_date", "exchange", "sec_type", "fund"]
+    paid, received = "005_001_011", "005_002_011"
+    settled = with_canonical(
+        fills.filter((F.col("account") == cfg.main_account) & F.col("event_code").isin(paid, received)), aliases, out="fund")
+    gross = F.coalesce("gross", F.lit(0))
+    both = expected.filter(F.col("account") == cfg.main_account).select(
+        *keys, F.col("cash_diff_basket").alias("expected")
+    ).unionByName(settled.select(
+        *keys, F.when(F.col("event_code") == received, gross).otherwise(-gross).alias("settled")), allowMissingColumns=True)
+    sums = both.groupBy(*keys).agg(
+        F.sum("expected").cast(EXACT).alias("expected"), F.sum("settled").cast("decimal(28,2)").alias("settled"))
+    none = F.lit(0)
+    return sums.withColumn("difference", (F.coalesce("settled", none) - F.coalesce("expected", none)).cast(EXACT))
+
+
 def distinct_fair_prices(prices: DataFrame, cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     rows = prices.filter(
         (F.col("view_type") == cfg.valuation_view)
@@ -212,6 +235,22 @@ SELECT booking_date, account, exchange, sec_type, coalesce(listed_security, secu
 FROM terms GROUP BY ALL
 """
 
+CASH_DIFFERENCE_CHECK_SQL = f"""
+WITH expected AS ({BASKET_CASH_SQL.strip()}), settled AS (
+  SELECT f.booking_date, f.exchange, f.sec_type, f.canonical_security AS fund,
+         SUM(CASE f.event_code WHEN '005_002_011' THEN 1 ELSE -1 END * coalesce(f.gross, 0)) AS settled
+  FROM (WITH {KEYED_FILLS_CTE.strip()} SELECT * FROM keyed) f
+  WHERE f.account = '{_C.main_account}' AND f.event_code IN ('005_001_011', '005_002_011') GROUP BY ALL
+)
+SELECT coalesce(e.booking_date, s.booking_date) AS booking_date, coalesce(e.exchange, s.exchange) AS exchange,
+       coalesce(e.sec_type, s.sec_type) AS sec_type, coalesce(e.fund, s.fund) AS fund,
+       CAST(e.cash_diff_basket AS DECIMAL(38,6)) AS expected, CAST(s.settled AS DECIMAL(28,2)) AS settled,
+       CAST(coalesce(s.settled, 0) - coalesce(e.cash_diff_basket, 0) AS DECIMAL(38,6)) AS difference
+FROM (SELECT * FROM expected WHERE account = '{_C.main_account}') e
+FULL JOIN settled s ON e.booking_date = s.booking_date AND e.exchange IS NOT DISTINCT FROM s.exchange
+  AND e.sec_type IS NOT DISTINCT FROM s.sec_type AND e.fund IS NOT DISTINCT FROM s.fund
+"""
+
 DISTINCT_FAIR_PRICES_CTE = f"""
 dfp AS (
   SELECT DISTINCT {sql_prefix_date('hold_date')} AS biz_date,

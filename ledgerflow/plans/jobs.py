@@ -189,16 +189,18 @@ def aggregate_fills(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_close(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Aggregated events with the booking day's close; conflicting quotes stop the job."""
+    """Aggregated events with the booking day's close, NULL where quotes are missing or conflict.
+
+    Conflicting quote keys go to a quarantine table, as in :func:`daily_quotes`.
+    """
     t = _t(spark, base_dir)
-    priced = ev.attach_close(_fills(t), ev.daily_quotes(t.quotes, on_conflict="raise"))
-    return priced.select(*ev.GROUP_KEYS, "close_price")
+    return ev.attach_close(_fills(t), daily_quotes(spark, base_dir)).select(*ev.GROUP_KEYS, "close_price")
 
 
 def value_in_kind(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aggregated events with in-kind moves valued at the close."""
     t = _t(spark, base_dir)
-    priced = ev.attach_close(_fills(t), ev.daily_quotes(t.quotes, on_conflict="raise"))
+    priced = ev.attach_close(_fills(t), daily_quotes(spark, base_dir))
     return ev.value_in_kind(priced).select(*ev.GROUP_KEYS, "amount")
 
 
@@ -248,7 +250,7 @@ def trade_log_scan(spark: SparkSession, base_dir: str, start: str = YEAR_START,
         "gross", "net",
     )
     sinks.write_by_day(rows, f"{out_dir}/rows", cluster=True)
-    back = spark.read.parquet(f"{out_dir}/rows")
+    back = spark.read.schema(rows.schema).parquet(f"{out_dir}/rows")
     return back.select(*rows.columns)
 
 
@@ -342,6 +344,13 @@ def basket_cash(spark: SparkSession, base_dir: str) -> DataFrame:
     return val.basket_cash(val.basket_volumes(t.trade_log, t.trading_calendar, t.event_types), t.etf_baskets)
 
 
+def cash_difference_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cash difference the ledger takes from the published basket against the amount settled later."""
+    t = _t(spark, base_dir)
+    expected = val.basket_cash(val.basket_volumes(t.trade_log, t.trading_calendar, t.event_types), t.etf_baskets)
+    return val.cash_difference_check(expected, _fills(t), ev.alias_map(t.etf_baskets))
+
+
 def distinct_fair_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct valuation prices of the valuation account's active view."""
     return val.distinct_fair_prices(_t(spark, base_dir).fair_prices)
@@ -530,8 +539,8 @@ def ledger_restart_from_snapshot(spark: SparkSession, base_dir: str, stop_after:
     first = lg.daily_ledger(t, start, stop_after)
     staged = scratch_dir(spark, "ledger_first_leg")
     sinks.write_by_day(first, staged, cluster=True)
-    first_back = spark.read.parquet(staged).select(*lg.LEDGER_COLUMNS)
-    last_day = first_back.agg(F.max("biz_date")).first()[0]
+    first_back = lg.read_ledger(spark, staged)
+    last_day = first_back.agg(F.max("biz_date")).first()[0] or dt.date.fromisoformat(stop_after)
     resume = (last_day + dt.timedelta(days=1)).isoformat()
     opening = first_back.filter(F.col("biz_date") == F.lit(last_day))
     second = lg.daily_ledger(t, resume, end, opening=opening)
@@ -545,7 +554,7 @@ def ledger_rerun_days(spark: SparkSession, base_dir: str, rerun_from: str = RERU
     path = scratch_dir(spark, "ledger")
     sinks.write_by_day(lg.daily_ledger(t, start, end), path, cluster=True)
     lg.rerun_days(t, path, rerun_from, end)
-    return spark.read.parquet(path).select(*lg.LEDGER_COLUMNS)
+    return lg.read_ledger(spark, path)
 
 
 def ledger_positions_report(spark: SparkSession, base_dir: str, report_date: str | None = None) -> DataFrame:
@@ -557,7 +566,7 @@ def ledger_positions_report(spark: SparkSession, base_dir: str, report_date: str
     start, end = _span(t)
     path = scratch_dir(spark, "ledger")
     sinks.write_by_day(lg.daily_ledger(t, start, end), path, cluster=True)
-    written = spark.read.parquet(path)
+    written = lg.read_ledger(spark, path)
     day = F.to_date(F.lit(report_date)) if report_date else F.lit(written.agg(F.max("biz_date")).first()[0])
     return written.filter((F.col("biz_date") == day) & (F.col("qty") != 0)).select(
         *POSITION_COLUMNS, "qty", "cost", F.try_divide("cost", "qty").alias("average_cost"), "market_value",
@@ -579,7 +588,7 @@ def ledger_run_audit(spark: SparkSession, base_dir: str, table: str | None = Non
 
     def body():
         sinks.write_by_day(lg.daily_ledger(t, start, end), table, cluster=True)
-        written = spark.read.parquet(table)
+        written = lg.read_ledger(spark, table)
         days = cal.trading_day_index(t.trading_calendar, DEFAULT_CONFIG.calendar_code, start, end)
         counts = written.groupBy("biz_date").agg(F.count(F.lit(1)).alias("row_count"))
         return sinks.run_audit(days, counts, "daily_ledger")

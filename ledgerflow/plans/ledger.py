@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CONFIG, LedgerConfig
@@ -29,14 +29,15 @@ from ledgerflow.operators import valuation as val
 from ledgerflow.sources.days import day_table, index_to_date
 from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sinks.tables import clustered_by_day
-from ledgerflow.sources.tables import Tables
+from ledgerflow.sources.tables import TARGET_SCHEMAS, Tables
 from ledgerflow.sources.small import broadcast_small
 
-LEDGER_COLUMNS = [
-    "biz_date", "account", "exchange", "security", "sec_type", "sec_type_name", "close_price", "fair_price",
-    "qty", "cost", "market_value", "realized", "fee", "in_kind", "cash_subst", "cash_refund",
-    "cash_diff_settled", "cash_diff_basket", "dividend", "unrealized_change", "pnl", "anomaly",
-]
+LEDGER_COLUMNS = TARGET_SCHEMAS["ledger"].fieldNames()
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A written ledger table, which may have no rows yet."""
+    return spark.read.schema(TARGET_SCHEMAS["ledger"]).parquet(path).select(*LEDGER_COLUMNS)
 
 
 def _yyyymmdd(day: str, shift: int = 0) -> str:
@@ -302,13 +303,13 @@ def rerun_days(t: Tables, path: str, start: str, end: str, cfg: LedgerConfig = D
     from ledgerflow.sinks.tables import replace_days
 
     spark = t.spark
-    table = spark.read.parquet(path).select(*LEDGER_COLUMNS)
+    table = read_ledger(spark, path)
     before = previous_trading_day(t, start, cfg)
     opening = table.filter(F.col("biz_date") == F.lit(before)) if before is not None else None
     fresh = daily_ledger(t, start, end, cfg, opening=opening)
     staged = scratch_dir(spark, "ledger_rerun")
     fresh.write.mode("overwrite").parquet(staged)
-    return replace_days(spark.read.parquet(staged).select(*LEDGER_COLUMNS), path, start, end)
+    return replace_days(read_ledger(spark, staged), path, start, end)
 
 
 def period_ranges(start: str, end: str, months: int = 12) -> list[tuple[str, str]]:
@@ -355,9 +356,9 @@ def daily_ledger_in_ranges(t: Tables, ranges: list[tuple[str, str]], path: str,
         if i > 0:
             before = previous_trading_day(t, start, cfg)
             if before is not None:
-                written = spark.read.parquet(path).select(*LEDGER_COLUMNS)
+                written = read_ledger(spark, path)
                 opening = written.filter(F.col("biz_date") == F.lit(before))
         part = clustered_by_day(daily_ledger(t, start, end, cfg, opening=opening))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("biz_date").parquet(path))
-    return spark.read.parquet(path).select(*LEDGER_COLUMNS)
+    return read_ledger(spark, path)

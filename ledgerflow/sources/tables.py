@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
 PRICE = T.DecimalType(18, 6)
+EXACT = T.DecimalType(38, 6)
 
 
 def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
@@ -86,6 +87,13 @@ TARGET_SCHEMAS: dict[str, T.StructType] = {
         ("side", S), ("seat", S), ("qty", L), ("available", L), ("unsaleable", L), ("security_name", S),
         ("source", S), ("loaded_at", T.TimestampType()),
     ),
+    "ledger": _schema(
+        ("biz_date", T.DateType()), ("account", S), ("exchange", S), ("security", S), ("sec_type", S),
+        ("sec_type_name", S), ("close_price", PRICE), ("fair_price", PRICE), ("qty", L), ("cost", EXACT),
+        ("market_value", EXACT), ("realized", EXACT), ("fee", EXACT), ("in_kind", EXACT), ("cash_subst", EXACT),
+        ("cash_refund", EXACT), ("cash_diff_settled", EXACT), ("cash_diff_basket", EXACT), ("dividend", EXACT),
+        ("unrealized_change", EXACT), ("pnl", EXACT), ("anomaly", T.BooleanType()),
+    ),
     "run_log": _schema(
         ("job", S), ("biz_date", T.DateType()), ("ok", T.BooleanType()), ("message", S), ("row_count", L),
     ),

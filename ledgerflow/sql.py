@@ -54,6 +54,7 @@ REFERENCE_SQL: dict[str, str] = {
     "financing_pnl": statement.FINANCING_PNL_SQL,
     "basket_volumes": valuation.BASKET_VOLUMES_SQL,
     "basket_cash": valuation.BASKET_CASH_SQL,
+    "cash_difference_check": valuation.CASH_DIFFERENCE_CHECK_SQL,
     "distinct_fair_prices": valuation.DISTINCT_FAIR_PRICES_SQL,
     "fair_price_conflicts": valuation.FAIR_PRICE_CONFLICTS_SQL,
 }

@@ -75,4 +75,5 @@ def run_to_table(spark: SparkSession, aggregate: DataFrame, out_path: str, check
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out_path)
+    written = _existing(spark, out_path)
+    return spark.createDataFrame([], aggregate.schema) if written is None else written
