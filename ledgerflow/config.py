@@ -46,6 +46,8 @@ class LedgerConfig:
     # Exchange and type whose substitution rows need a non-zero quantity.
     subst_exchange: str = "1"
     subst_type: str = "A8"
+    # First day of the ledger (ISO date), which starts empty; None: whatever day is asked for.
+    first_ledger_day: str | None = None
     # Load stamps of the position sync.
     position_seat: str = "GW"
     position_source: str = "GW"

@@ -17,6 +17,7 @@ Steps (all lazy; the range is one DataFrame plan, not a loop over days):
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,18 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TARGET_SCHEMAS["ledger"]).parquet(path).select(*LEDGER_COLUMNS)
 
 
+def first_day(start: str, cfg: LedgerConfig) -> str:
+    """``start``, or the configured first day of the ledger if that is later."""
+    return max(start, cfg.first_ledger_day or start)
+
+
+def only_positions(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """Rows whose position key is in ``positions``; NULL key parts are equal."""
+    wanted = positions.select(*[F.col(k).alias(f"_{k}") for k in fold.KEY])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in fold.KEY])
+    return rows.join(wanted, same, "left_semi")
+
+
 def _yyyymmdd(day: str, shift: int = 0) -> str:
     return (dt.date.fromisoformat(day) + dt.timedelta(days=shift)).strftime("%Y%m%d")
 
@@ -162,7 +175,8 @@ def range_indexes(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_C
 
 def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG,
                 opening: DataFrame | None = None, on_quote_conflict: str = "quarantine",
-                event_codes: tuple[str, ...] | None = None, with_overlay: bool = True) -> DataFrame:
+                event_codes: tuple[str, ...] | None = None, with_overlay: bool = True,
+                positions: DataFrame | None = None) -> DataFrame:
     days = day_table(t.trading_calendar, cfg.calendar_code)
     idx = index_to_date(days)
     by_date = idx.select(F.col("biz_date").alias("_day"), F.col("day_index").cast("int").alias("d"))
@@ -205,7 +219,8 @@ def build_steps(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CON
 
     # The known steps are written once: the first-day lookup below and the
     # fold both read them instead of planning the event pipeline twice.
-    known = _as_steps(parts).checkpoint()
+    known = _as_steps(parts)
+    known = (known if positions is None else only_positions(known, positions)).checkpoint()
 
     # Opening steps: every trading day from the key's first step to the end of
     # the range.  A snapshot row with zero quantity can never be carried, so
@@ -248,17 +263,24 @@ def _as_steps(parts: list[DataFrame]) -> DataFrame:
 
 def daily_ledger(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CONFIG,
                  opening: DataFrame | None = None, on_quote_conflict: str = "quarantine",
-                 event_codes: tuple[str, ...] | None = None, with_overlay: bool = True) -> DataFrame:
+                 event_codes: tuple[str, ...] | None = None, with_overlay: bool = True,
+                 positions: DataFrame | None = None) -> DataFrame:
     """Daily ledger rows per account, exchange, security and type for trading days in ``[start, end]``.
 
     ``opening`` holds the ledger rows of the trading day before ``start``
     (all of them, zero quantities included) when resuming a ledger.
     ``event_codes`` restricts the fold to some event codes (and leaves out
     basket cash); ``with_overlay=False`` keeps the close-based marks.
+    ``positions`` restricts it to some position keys.  Before the configured
+    first day there are no rows, and on it the ledger starts empty.
     """
+    if first_day(start, cfg) > start:
+        start, opening = first_day(start, cfg), None
+        if start > end:
+            return t.spark.createDataFrame([], TARGET_SCHEMAS["ledger"])
     days = day_table(t.trading_calendar, cfg.calendar_code)
     idx = index_to_date(days).select(F.col("day_index").cast("int").alias("d"), "biz_date")
-    steps = build_steps(t, start, end, cfg, opening, on_quote_conflict, event_codes, with_overlay)
+    steps = build_steps(t, start, end, cfg, opening, on_quote_conflict, event_codes, with_overlay, positions)
     rows = fold.finish_days(fold.fold_positions(steps, cfg)).join(idx, "d", "inner")
     return rows.select(
         "biz_date", "account", "exchange", "security", "sec_type",

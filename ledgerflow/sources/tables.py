@@ -117,6 +117,12 @@ class Tables:
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """The same feeds with some tables given instead of read."""
+        other = Tables(self.spark, self.base_dir)
+        other._cache = self._cache | tables
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
