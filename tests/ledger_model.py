@@ -88,6 +88,38 @@ def booking_day(code, exchange, sec_type, qty, traded, settled, trading_days):
     return traded
 
 
+def basket_amounts(trades, baskets, trading_days, cfg, known_codes):
+    """Booking day -> position without its day -> cash by the published basket.
+
+    A fund order settles its cash as late as a cash difference of its exchange.
+    """
+    orders = defaultdict(list)
+    for _, occurred, _, *order, qty, _, _ in trades:
+        traded = _date8(occurred)
+        booked_on = booking_day("005_001_011", order[2], None, None, traded, None, trading_days)
+        if booked_on:
+            orders[booked_on, traded, *order].append(qty)
+
+    published = {(fund, day): (listed or fund, unit, cash) for fund, listed, day, unit, cash in baskets}
+    direction = {code: sign for code, sign in (("005_001_003", -1), ("005_002_003", 1)) if code in known_codes}
+    amounts = defaultdict(lambda: defaultdict(list))
+    for (booked_on, traded, account, code, exchange, security, sec_type), shares in orders.items():
+        basket = published.get((security, traded.isoformat()))
+        if basket is None or code not in direction or account != cfg.main_account or sec_type not in cfg.fund_types:
+            continue
+        fund, unit, cash = basket
+        given = [n for n in shares if n is not None]
+        amount = None
+        if given and cash is not None:
+            # Redeeming less than a unit pays for a whole one.
+            ordered = max(sum(given), unit) if direction[code] > 0 else -sum(given)
+            amount = (ordered * cash / unit).quantize(Decimal("0.000001"), rounding=decimal.ROUND_HALF_UP)
+        amounts[booked_on][account, exchange, fund, sec_type].append(amount)
+    return defaultdict(dict, {
+        day: {key: sum(known) if (known := [x for x in terms if x is not None]) else None for key, terms in funds.items()}
+        for day, funds in amounts.items()})
+
+
 def run(trades, quotes, calendar, event_types, security_types, baskets, fair_prices, start, end, cfg):
     trading = sorted({d for code, d, t in calendar if code == cfg.calendar_code and t})
     pos = {d: i for i, d in enumerate(trading)}
@@ -116,10 +148,11 @@ def run(trades, quotes, calendar, event_types, security_types, baskets, fair_pri
         day = booking_day(code, exch, stype, qty, _date8(occurred), _date8(settles), trading)
         booked[day].append((acct, code, exch, sec, stype, qty, gross, net))
 
+    funds_cash = basket_amounts(trades, baskets, trading, cfg, ev_codes)
     table = {}  # (day, acct, exch, sec, stype) -> Row
     days = [d for d in trading if start <= d <= end]
     for day in days:
-        p1, p2 = prev(day, 1), prev(day, 2)
+        p1 = prev(day, 1)
         # Carry yesterday's non-zero rows at today's close.
         for (d, acct, exch, sec, stype), r in list(table.items()):
             if d != p1 or r.get("qty") is None or r.get("qty") == 0:
@@ -242,47 +275,8 @@ def run(trades, quotes, calendar, event_types, security_types, baskets, fair_pri
                 else:
                     r["fee"] = add(nz(r.get("fee")), fee)
 
-        # Basket cash of subscriptions and redemptions done on earlier days.
-        bask = defaultdict(list)
-        vols = defaultdict(int)
-        seen = set()
-        for t in trades:
-            _, occur, _, acct, code, exch, sec, stype, qty, _, _ = t
-            d = _date8(occur)
-            if acct != cfg.main_account or code not in ("005_001_003", "005_002_003"):
-                continue
-            if stype not in cfg.fund_types or code not in ev_codes:
-                continue
-            if not ((d == p1 and p1 is not None and exch == "0") or (d == p2 and p2 is not None and exch == "1")):
-                continue
-            k = (d, acct, code, exch, stype, sec)
-            if qty is not None:
-                vols[k] = vols[k] + qty
-            seen.add(k)
-        for k in seen:
-            d, acct, code, exch, stype, sec = k
-            qty = vols[k] if any(
-                t[8] is not None for t in trades
-                if (_date8(t[1]), t[3], t[4], t[5], t[7], t[6]) == (d, acct, code, exch, stype, sec)) else None
-            matches = {(b[1], b[3], b[4]) for b in baskets if b[0] == sec and b[2] == d.isoformat()}
-            for listed, unit, cash in matches:
-                if code == "005_002_003" and qty is not None and qty < unit:
-                    term = cash
-                elif qty is None or cash is None:
-                    term = None
-                else:
-                    sign = 1 if code == "005_002_003" else -1
-                    term = (Decimal(sign * qty) * cash / Decimal(unit)).quantize(
-                        Decimal("0.000001"), rounding=decimal.ROUND_HALF_UP)
-                bask[(acct, exch, listed or sec, stype)].append(term)
-        for (acct, exch, fund, stype), terms in bask.items():
-            vals = [t for t in terms if t is not None]
-            total = sum(vals, Decimal(0)) if vals else None
-            key = (day, acct, exch, fund, stype)
-            if key in table:
-                table[key]["cash_diff_basket"] = total
-            else:
-                table[key] = Row(cash_diff_basket=total)
+        for (acct, exch, fund, stype), total in funds_cash[day].items():
+            table.setdefault((day, acct, exch, fund, stype), Row())["cash_diff_basket"] = total
 
         # Valuation overlay.
         prices = defaultdict(set)
