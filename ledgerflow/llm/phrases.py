@@ -41,7 +41,7 @@ PAIR_BITS = 1 << 25
 _BITS_PER_ROW = 32_768
 # Texts are tallied in stretches of about this many bytes.
 _STRETCH = 4_000_000
-_CHECKSUMS = 1 << 40
+_CHECKSUMS = 1 << 32
 # Every character that ends a piece becomes a full stop, which so is in no word.
 _PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + b",;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
