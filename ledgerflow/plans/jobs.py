@@ -21,8 +21,10 @@ from ledgerflow.operators import events as ev
 from ledgerflow.operators import legs, lots
 from ledgerflow.operators import positions as pos
 from ledgerflow.operators import reconcile as rec
+from ledgerflow.operators import risk
 from ledgerflow.operators import statement as stm
 from ledgerflow.operators import transfers as tr
+from ledgerflow.operators import unsettled
 from ledgerflow.operators import valuation as val
 from ledgerflow.plans import ledger as lg
 from ledgerflow.session import apply_job_settings, scratch_dir
@@ -36,6 +38,8 @@ RERUN_START, RERUN_END = "2024-12-01", "2024-12-31"
 # Earliest day a statement history is read from (the statement is day-level).
 HISTORY_START = "1900-01-01"
 LOADED_AT = "2025-03-01 18:00:00"
+# First day of the risk report: from here on the shipped calendar has enough past days to replay.
+RISK_START = "2024-04-01"
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
@@ -60,6 +64,18 @@ def transfers_year_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.transfers_year_to_date(_t(spark, base_dir).trade_log)
 
 
+def unsettled_cash(spark: SparkSession, base_dir: str, quarantine: str | None = None,
+                   cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cash each account still has to receive or pay at the end of each trading day.
+
+    Rows without a valid event or settlement date go to a quarantine table
+    (default: a fresh folder under the checkpoint folder).
+    """
+    t = _t(spark, base_dir)
+    unsettled.undated(t.trade_log).write.mode("overwrite").parquet(quarantine or scratch_dir(spark, "undated_events"))
+    return unsettled.unsettled_cash(t.trade_log, t.trading_calendar, cfg)
+
+
 # Registry balances and positions -----------------------------------------
 
 def restricted_balances(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,6 +83,13 @@ def restricted_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     return pos.restricted_balances(_t(spark, base_dir).holdings)
 
 
+def holdings_value_at_risk(spark: SparkSession, base_dir: str, start: str = RISK_START,
+                           cfg: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Market value and one-day value at risk of each holder per trading day from ``start`` on."""
+    t = _t(spark, base_dir)
+    return risk.value_at_risk(t.holdings, daily_quotes(spark, base_dir), t.trading_calendar, start, cfg=cfg)
+
+
 def market_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw exchange codes of the position feeds and their market under each profile."""
     t = _t(spark, base_dir)

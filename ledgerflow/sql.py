@@ -7,7 +7,7 @@ module only gathers them by query name for the tests.
 
 from __future__ import annotations
 
-from ledgerflow.operators import events, legs, positions, statement, transfers, valuation
+from ledgerflow.operators import events, legs, positions, statement, transfers, unsettled, valuation
 from ledgerflow.plans import jobs
 from ledgerflow.sources import calendar
 
@@ -15,6 +15,7 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_transfers": transfers.DAILY_TRANSFERS_SQL,
     "transfers_running_total": transfers.TRANSFERS_RUNNING_TOTAL_SQL,
     "transfers_year_to_date": transfers.TRANSFERS_YEAR_TO_DATE_SQL,
+    "unsettled_cash": unsettled.UNSETTLED_CASH_SQL,
     "streamed_daily_transfers": transfers.DAILY_TRANSFERS_SQL,
     "restricted_balances": positions.RESTRICTED_BALANCES_SQL,
     "market_codes": positions.MARKET_CODES_SQL,
