@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,10 @@ _BITS_PER_ROW = 32_768
 # Texts are tallied in stretches of about this many bytes.
 _STRETCH = 4_000_000
 _CHECKSUMS = 1 << 32
+# Checksums are added up in ranges of this size, each in an array of 8 MB.
+_RANGE = 1 << 20
+# Pairs that a task holds before it passes them on.
+_HELD_PAIRS = 2_000_000
 # Every character that ends a piece becomes a full stop, which so is in no word.
 _PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + b",;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
@@ -103,20 +108,50 @@ def _rows(lang: str, phrases: pa.Array, counts: np.ndarray) -> Iterator[pa.Recor
             [pa.repeat(lang, len(part)), part, pa.array(counts[i : i + 100_000])], schema=_COUNTS)
 
 
+def _packed(checksums: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each range of checksums found, with their places in the range and their counts as bytes."""
+    order = np.argsort(checksums)
+    checksums = checksums[order]
+    first = np.flatnonzero(np.diff(checksums, prepend=-1))
+    checksums, counts = checksums[first], np.add.reduceat(counts[order], first)
+    share, begins = np.unique(checksums // _RANGE, return_index=True)
+    ends = pa.py_buffer(np.append(begins, len(checksums)).astype(np.int32) * 4)
+    values = [(checksums % _RANGE).astype("<u4"), counts.astype("<u4")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(share), *[pa.Array.from_buffers(pa.binary(), len(share), [None, ends, pa.py_buffer(v)]) for v in values]],
+        ["share", "places", "counts"])
+
+
 def _count_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     for lang, data in _stretches(batches):
         words, numbers = _words(data)
         _, pairs, counts = _tally(_pairs(len(words), numbers)[1])
-        checksums = _checksums(lang, words, pairs)
-        order = np.argsort(checksums)  # rows in order take less room in the shuffle
-        yield pa.RecordBatch.from_arrays([pa.array(checksums[order]), pa.array(counts[order])], ["pair", "f"])
+        if len(pairs):
+            held.append((_checksums(lang, words, pairs), counts))
+        if sum(len(c) for _, c in held) > _HELD_PAIRS:
+            yield _packed(*map(np.concatenate, zip(*held, strict=True)))
+            held.clear()
+    if held:
+        yield _packed(*map(np.concatenate, zip(*held, strict=True)))
 
 
 def _frequent(texts: DataFrame, least: int) -> np.ndarray:
     """One bit for each checksum of a frequent pair; the driver gets at most ``PAIR_BITS`` bits."""
-    pairs = texts.mapInArrow(_count_checksums, "pair bigint, f bigint").groupBy("pair").agg(F.sum("f").alias("f"))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come in order of their range, so one range is counted at a time.
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for share, parts in groupby(rows, key=lambda row: row[0].as_py()):
+            total = np.zeros(_RANGE, np.int64)
+            for _, places, counts in parts:
+                total[np.frombuffer(places.as_buffer(), "<u4")] += np.frombuffer(counts.as_buffer(), "<u4")
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total >= least) + share * _RANGE)], ["pair"])
+
+    packed_counts = texts.mapInArrow(_count_checksums, "share bigint, places binary, counts binary")
+    pairs = packed_counts.repartition("share").sortWithinPartitions("share").mapInArrow(summed, "pair bigint")
     bit = F.col("pair") % PAIR_BITS + 1
-    rows = pairs.where(F.col("f") >= least).groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(
+    rows = pairs.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     packed = np.zeros((PAIR_BITS // _BITS_PER_ROW, _BITS_PER_ROW // 8), np.uint8)
     for row, bits in rows.collect():
