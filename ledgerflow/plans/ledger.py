@@ -72,18 +72,19 @@ def earliest_source_day(t: Tables, start: str, cfg: LedgerConfig = DEFAULT_CONFI
     return day.isoformat() if day else start
 
 
-def scan_window(trades: DataFrame, since: str, start: str, end: str) -> DataFrame:
+def scan_window(trades: DataFrame, since: str, end: str) -> DataFrame:
     """Rows that can book inside ``[start, end]``, as string-range filters parquet can push down.
 
     ``since`` is :func:`earliest_source_day` of ``start``.  Refunds may
     book on a settlement date whose lag has no bound, so they are selected by
-    settlement time as well.
+    settlement time as well, from the same day on: one settled on a closed day
+    before ``start`` may move into the range.
     """
     lo, hi = _yyyymmdd(since), _yyyymmdd(end, 1)
     occur, settle = F.col("occur_time"), F.col("settle_time")
     return trades.filter(
         ((occur >= lo) & (occur < hi))
-        | (F.col("event_code").isin(*codes.REFUND_CODES) & (settle >= _yyyymmdd(start)) & (settle < hi))
+        | (F.col("event_code").isin(*codes.REFUND_CODES) & (settle >= lo) & (settle < hi))
     )
 
 
@@ -105,7 +106,7 @@ def booked_fills(t: Tables, start: str, end: str, cfg: LedgerConfig = DEFAULT_CO
     aggregation serve both.
     """
     since = earliest_source_day(t, start, cfg)
-    trades = scan_window(t.trade_log, since, start, end)
+    trades = scan_window(t.trade_log, since, end)
     booked = ev.booked_rows(trades, t.trading_calendar, cfg).filter(
         F.col("booking_date").between(F.to_date(F.lit(since)), F.to_date(F.lit(end)))
     )

@@ -9,6 +9,7 @@ import datetime as dt
 from decimal import Decimal
 
 from builders import EVENT_TYPES, SECURITY_TYPES, Log, calendar, quotes, week
+from ledgerflow.config import DEFAULT_CONFIG
 from ledgerflow.plans import jobs
 from ledgerflow.plans import ledger as lg
 from ledgerflow.sources.tables import Tables
@@ -30,6 +31,17 @@ def test_cash_difference_books_after_a_long_closure(spark, feeds):
     assert _rows(spark, base, first, first)[first, "510001"].cash_diff_settled == 12
 
 
+def test_refund_settled_on_a_closed_day_books_in_a_range_that_starts_after_it(spark, feeds):
+    event, sunday, monday = dt.date(2024, 2, 1), dt.date(2024, 3, 3), dt.date(2024, 3, 4)
+    base = feeds(
+        trade_log=Log().add(event, "005_002_012", 0, 12, 12, exchange="1", settle=sunday).rows,
+        trading_calendar=calendar([event, monday]), event_types=EVENT_TYPES, security_types=SECURITY_TYPES)
+    corrected = DEFAULT_CONFIG.with_(semantics="corrected")
+    for start in (event, monday):
+        fills = lg.booked_fills(Tables(spark, base), start.isoformat(), monday.isoformat(), corrected)
+        assert [r.booking_date for r in fills.collect()] == [monday]
+
+
 def test_position_outlives_a_day_with_two_prices(spark, feeds):
     base = feeds(
         trade_log=Log().add(D[0], "005_001_001", 100, 200, -200).rows,
