@@ -53,7 +53,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, size: int) -> Iterato
         counts, a, b, sketches, packed = [], [], [], [], []
         for text in text_bytes(batch.column(1)):
             found = shingle_set(text, words)
-            low = found[:size]
+            low = found[:size].copy()  # a slice would keep every document's whole set until the batch is done
             counts.append(len(found))
             a.append(int(np.sum(mix(found), dtype=np.uint64)))
             b.append(int(np.bitwise_xor.reduce(mix(found + np.uint64(1)))) if len(found) else 0)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ VOCABULARY = "word_bpe_49k.json"
 # What an encoder may remember, in bytes; an entry takes about this much more than its text and ids.
 _REMEMBERED = 80_000_000
 _PER_ENTRY = 250
+# Fragments encoded in one call; the library's results take far more room than the ids kept of them.
+_AT_ONCE = 5000
 # Python counts these four as white space, the tokenizer doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _SPACE = regex.compile(r"\s+")
@@ -106,9 +109,11 @@ class FragmentEncoder:
         cut = dict(zip(words, self._cut(words), strict=True)) if words else {}
         for model, last in ((self.ends, True), (self.inner, False)):
             new = list({f for fs in cut.values() for f in fs if f[1] is last and f not in self.fragments})
-            for f, found in zip(new, model.encode_batch_fast([f[0] for f in new], add_special_tokens=False), strict=True):
-                self.fragments[f] = np.array(found.ids, "<u4").tobytes()
-                self.size += len(f[0]) + 4 * len(found.ids) + _PER_ENTRY
+            for at in range(0, len(new), _AT_ONCE):
+                part = new[at : at + _AT_ONCE]
+                for f, found in zip(part, model.encode_batch_fast([f[0] for f in part], add_special_tokens=False), strict=True):
+                    self.fragments[f] = np.array(found.ids, "<u4").tobytes()
+                    self.size += len(f[0]) + 4 * len(found.ids) + _PER_ENTRY
         for string, run in zip(strings, runs, strict=True):
             self.known[string] = b"".join([self.fragments[f] for w in run for f in cut[w]])
             self.size += len(string) + len(self.known[string]) + _PER_ENTRY
@@ -139,7 +144,19 @@ class FragmentEncoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_ENCODERS: dict[str, FragmentEncoder] = {}
+class _Shared:
+    """A vocabulary to broadcast, with one encoder for all tasks of a worker process.
+
+    The encoder and what it has learned belong to the broadcast value: Spark
+    drops both before the worker runs a task that doesn't use the broadcast.
+    """
+
+    def __init__(self, vocabulary: str):
+        self.vocabulary = vocabulary
+
+    @cached_property
+    def encoder(self) -> FragmentEncoder:
+        return FragmentEncoder(self.vocabulary)
 
 
 def _groups(texts: pa.Array, chars: int = 4_000_000) -> Iterator[list[str]]:
@@ -153,13 +170,6 @@ def _groups(texts: pa.Array, chars: int = 4_000_000) -> Iterator[list[str]]:
     yield held
 
 
-def _encoder(vocabulary: str) -> FragmentEncoder:
-    """A worker process runs many tasks; what its encoder has learned stays."""
-    if vocabulary not in _ENCODERS:
-        _ENCODERS[vocabulary] = FragmentEncoder(vocabulary)
-    return _ENCODERS[vocabulary]
-
-
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
     """A vocabulary file from the given folder, or from the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -171,10 +181,10 @@ def encode(text: Column, vocabulary: str, spark: SparkSession) -> Column:
 
     Special tokens written out in a text become their ids; none are added.
     """
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(_Shared(vocabulary))
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(shared.value)
+        encoder = shared.value.encoder
         for texts in batches:
             yield pa.array([ids for group in _groups(texts) for ids in encoder.encode(group)], pa.binary())
 
@@ -183,10 +193,10 @@ def encode(text: Column, vocabulary: str, spark: SparkSession) -> Column:
 
 def encode_and_decode(text: Column, vocabulary: str, spark: SparkSession) -> Column:
     """Struct of each text's ``ids``, as ``encode`` gives them, and the text ``decoded`` from them."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(_Shared(vocabulary))
 
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(shared.value)
+        encoder = shared.value.encoder
         for texts in batches:
             ids, decoded = [], []
             for group in _groups(texts):
@@ -200,10 +210,10 @@ def encode_and_decode(text: Column, vocabulary: str, spark: SparkSession) -> Col
 
 def decode(ids: Column, vocabulary: str, spark: SparkSession) -> Column:
     """The text of ``encode``'s ids; null for null."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(_Shared(vocabulary))
 
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(shared.value)
+        encoder = shared.value.encoder
         for column in batches:
             yield pa.array([None if ids is None else encoder.decode(ids) for ids in (x.as_py() for x in column)], pa.string())
 
