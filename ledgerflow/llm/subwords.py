@@ -13,13 +13,15 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 #: The vocabulary's file in a folder of tokenizers.
 VOCABULARY = "word_bpe_49k.json"
@@ -32,13 +34,17 @@ _AT_ONCE = 5000
 # Python counts these four as white space, the tokenizer doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _SPACE = regex.compile(r"\s+")
+# Elsewhere Python and the tokenizer may know letters of different Unicode versions.
+_NOT_LATIN = regex.compile(r"[^\0-\u024F]")
+# Stands between the ids of two strings; no id is that large.
+_BREAK = b"\xff\xff\xff\xff"
 
 
-def _byte_of_char() -> dict[str, int]:
+def _char_of_byte() -> list[str]:
     """Vocabulary files write printable Latin-1 bytes as themselves, the others as characters from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    odd = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(odd)}
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    odd = count(0x100)
+    return [chr(b if b in plain else next(odd)) for b in range(256)]
 
 
 class FragmentEncoder:
@@ -50,73 +56,85 @@ class FragmentEncoder:
         suffix = parts["model"]["end_of_word_suffix"]
         if not suffix or parts["decoder"]:
             raise ValueError("only vocabularies with a word-end suffix and without a decoder are supported")
-        self.ends = Tokenizer.from_str(vocabulary)
-        self.ends.no_truncation()
-        self.ends.no_padding()
-        self.normalize = self.ends.normalizer.normalize_str
-        self.words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ")
-        # Fragments that end inside a word take no suffix.
-        parts["model"]["end_of_word_suffix"] = None
-        parts["pre_tokenizer"] = parts["pre_tokenizer"]["pretokenizers"][1]
-        parts["normalizer"], parts["added_tokens"] = None, []
-        self.inner = Tokenizer.from_str(json.dumps(parts))
-        special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in json.loads(vocabulary)["added_tokens"]}
+        words = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| "
+        self.words = regex.compile(words)
+        self.words_by_library = Split(Regex(words), "removed", invert=True)
+        special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in parts["added_tokens"]}
         self.special = special
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        char = _char_of_byte()
+        byte = {c: b for b, c in enumerate(char)}
         self.joined = np.zeros((256, 256), bool)
-        byte = _byte_of_char()
         for token in parts["model"]["vocab"]:
             if token not in special:
                 inside = [byte[c] for c in token.removesuffix(suffix)]
                 self.joined[inside[:-1], inside[1:]] = True
-        self.tokens = [self.ends.id_to_token(i) or "" for i in range(self.ends.get_vocab_size())]
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, bytes] = dict(self.special)
-        self.fragments: dict[tuple[str, bool], bytes] = {}
-        self.size = 0
-
-    def _cut(self, words: list[str]) -> list[list[tuple[str, bool]]]:
-        """Each word as fragments; true for the one that ends the word."""
+        whole = Tokenizer.from_str(vocabulary)
+        self.tokens = [whole.id_to_token(i) or "" for i in range(whole.get_vocab_size())]
+        self.ends_word = np.array([t.endswith(suffix) for t in self.tokens])
+        self.normalize = whole.normalizer.normalize_str
+        # Fragments come normalized and in the vocabulary's characters, many in one string.
+        self.chars = {b: c for b, c in enumerate(char) if b != 32}
+        parts["normalizer"], parts["pre_tokenizer"], parts["added_tokens"] = None, {"type": "WhitespaceSplit"}, []
+        parts["truncation"] = parts["padding"] = None
+        self.ends = Tokenizer.from_str(json.dumps(parts))
+        # Fragments that end inside a word take no suffix.
+        parts["model"]["end_of_word_suffix"] = None
+        self.inner = Tokenizer.from_str(json.dumps(parts))
+        self.known: dict[str, bytes] = {}
+        self._forget_unused(set())
+
+    def _forget_unused(self, used: set[str]) -> None:
+        """Forget all but the ids of strings in use."""
+        self.known = {s: self.known[s] for s in used & self.known.keys()} | self.special
+        self.last = {" ": _BREAK}
+        self.inside: dict[str, bytes] = {}
+        self.size = sum(len(s) + len(ids) + _PER_ENTRY for s, ids in self.known.items())
+
+    def _cut(self, words: list[str]) -> dict[str, list[str]]:
+        """The fragments of those words that have more than one."""
         data = np.frombuffer(" ".join(words).encode(), np.uint8)
         left, right = data[:-1], data[1:]
         cuts = np.flatnonzero(~self.joined[left, right] & (left != 32) & (right != 32) & (right & 0xC0 != 0x80)) + 1
-        if not len(cuts):
-            return [[(w, True)] for w in words]
         starts = np.concatenate(([0], np.flatnonzero(data == 32) + 1, [len(data) + 1]))
-        at, out = np.searchsorted(cuts, starts), []
-        for i, word in enumerate(words):
-            if at[i] == at[i + 1]:
-                out.append([(word, True)])
-                continue
-            raw, inside = word.encode(), [0, *(cuts[at[i] : at[i + 1]] - starts[i]).tolist(), None]
-            pieces = [raw[a:b].decode() for a, b in zip(inside, inside[1:], strict=False)]
-            out.append([*((p, False) for p in pieces[:-1]), (pieces[-1], True)])
+        at, out = np.searchsorted(cuts, starts), {}
+        for i in np.flatnonzero(np.diff(at)).tolist():
+            raw, inside = words[i].encode(), [0, *(cuts[at[i] : at[i + 1]] - starts[i]).tolist(), None]
+            out[words[i]] = [raw[a:b].decode() for a, b in pairwise(inside)]
         return out
 
-    def _learn(self, strings: list[str]) -> None:
-        """Encode strings without white space and remember their ids."""
-        runs, run = [], []
-        for word in self.words.findall(self.normalize(" ".join(strings))):
-            if word == " ":
-                runs.append(run)
-                run = []
+    def _encode_fragments(self, fragments: set[str], last: bool) -> Iterator[tuple[str, bytes]]:
+        """Fragments with their ids; last if they end a word."""
+        new = list(fragments)
+        for at in range(0, len(new), _AT_ONCE):
+            part = new[at : at + _AT_ONCE]
+            written = " ".join(part).encode().decode("latin-1").translate(self.chars)
+            if last:
+                ids = np.array(self.ends.encode_batch_fast([written], add_special_tokens=False)[0].ids, "<u4")
+                ends, raw = 4 * np.flatnonzero(self.ends_word[ids]) + 4, ids.tobytes()
+                found = [raw[a:b] for a, b in pairwise([0, *ends.tolist()])]
             else:
-                run.append(word)
-        runs.append(run)
-        words = list({w for run in runs for w in run})
-        cut = dict(zip(words, self._cut(words), strict=True)) if words else {}
-        for model, last in ((self.ends, True), (self.inner, False)):
-            new = list({f for fs in cut.values() for f in fs if f[1] is last and f not in self.fragments})
-            for at in range(0, len(new), _AT_ONCE):
-                part = new[at : at + _AT_ONCE]
-                for f, found in zip(part, model.encode_batch_fast([f[0] for f in part], add_special_tokens=False), strict=True):
-                    self.fragments[f] = np.array(found.ids, "<u4").tobytes()
-                    self.size += len(f[0]) + 4 * len(found.ids) + _PER_ENTRY
-        for string, run in zip(strings, runs, strict=True):
-            self.known[string] = b"".join([self.fragments[f] for w in run for f in cut[w]])
-            self.size += len(string) + len(self.known[string]) + _PER_ENTRY
+                encoded = self.inner.encode_batch_fast(written.split(" "), add_special_tokens=False)
+                found = [np.array(e.ids, "<u4").tobytes() for e in encoded]
+            self.size += sum(map(len, part)) + sum(map(len, found)) + _PER_ENTRY * len(part)
+            yield from zip(part, found, strict=True)
+
+    def _learn(self, strings: list[str], latin: bool) -> None:
+        """Encode strings without white space and remember their ids."""
+        text = self.normalize(" ".join(strings))
+        words = self.words.findall(text) if latin else [w for w, _ in self.words_by_library.pre_tokenize_str(text)]
+        new = set(words) - self.last.keys()
+        if new:
+            cut = self._cut(list(new))
+            self.inside.update(self._encode_fragments({f for fs in cut.values() for f in fs[:-1]} - self.inside.keys(), False))
+            ends = {fs[-1] for fs in cut.values()}
+            self.last.update(self._encode_fragments((new - cut.keys() | ends) - self.last.keys(), True))
+            for word, fs in cut.items():
+                self.last[word] = b"".join([*map(self.inside.__getitem__, fs[:-1]), self.last[fs[-1]]])
+                self.size += len(word) + len(self.last[word]) + _PER_ENTRY
+        found = b"".join(map(self.last.__getitem__, words)).split(_BREAK)
+        self.known.update(zip(strings, found, strict=True))
+        self.size += sum(map(len, strings)) + sum(map(len, found)) + _PER_ENTRY * len(strings)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -132,11 +150,14 @@ class FragmentEncoder:
                 else:
                     strings.extend(part.split())
             split.append(strings)
+        used = set().union(*split)
         if self.size > _REMEMBERED:
-            self.forget()
-        new = set().union(*split) - self.known.keys()
-        if new:
-            self._learn(list(new))
+            self._forget_unused(used)
+        new = used - self.known.keys()
+        other = set(filter(_NOT_LATIN.search, new))
+        for strings, latin in ((new - other, True), (other, False)):
+            if strings:
+                self._learn(list(strings), latin)
         return [b"".join(map(self.known.__getitem__, strings)) for strings in split]
 
     def decode(self, ids: bytes) -> str:
