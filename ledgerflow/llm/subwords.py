@@ -180,7 +180,7 @@ class _Shared:
         return FragmentEncoder(self.vocabulary)
 
 
-def _groups(texts: pa.Array, chars: int = 4_000_000) -> Iterator[list[str]]:
+def _groups(texts: pa.Array, chars: int = 1_000_000) -> Iterator[list[str]]:
     held, size = [], 0
     for text in texts:
         held.append(text.as_py() or "")
